@@ -236,7 +236,7 @@ def als_factors(spark, tables_dir):
 
 def als_coverage(spark, tables_dir):
     train = rt.valid_ratings(tb.train_ratings(spark, tables_dir))
-    return fz.coverage(train, _requests(spark, tables_dir))
+    return fz.coverage(train, _requests(spark, tables_dir)).select(*rt.PAIR, "n")
 
 
 def _als_test_rows(train, test, index, model):
