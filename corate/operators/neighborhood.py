@@ -55,6 +55,27 @@ def _status(user_known: F.Column, item_known: F.Column, weight: F.Column) -> F.C
     )
 
 
+def weighted_sums(weight: F.Column, value: F.Column) -> list[F.Column]:
+    """Aggregates for sum(w * v) / sum(|w|) and the range it must lie in.
+
+    The ratio is a convex combination of sign(w) * v over the nonzero weights,
+    so it lies between their minimum and maximum; :func:`weighted_ratio`
+    clamps to that range, which keeps a mathematically exact result (say a
+    mean of equal ratings) from being rounded past it.
+    """
+    signed = F.when(weight != 0, F.signum(weight) * value)
+    return [
+        F.sum(weight * value).alias("_num"),
+        F.sum(F.abs(weight)).alias("_den"),
+        F.min(signed).alias("_lo"),
+        F.max(signed).alias("_hi"),
+    ]
+
+
+def weighted_ratio() -> F.Column:
+    return F.least(F.greatest(F.col("_num") / F.col("_den"), F.col("_lo")), F.col("_hi"))
+
+
 def _known_flags(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     users = ratings.select("user_id").distinct().withColumn("_user_known", F.lit(True))
     items = ratings.select("business_id").distinct().withColumn("_item_known", F.lit(True))
@@ -100,15 +121,12 @@ def predict_item_based(
 ) -> DataFrame:
     """Item-based predictions and status for each distinct request pair."""
     weights = item_neighbor_weights(ratings, requests, max_overlap, history_limit).where("in_k")
-    sums = weights.groupBy(*PAIR).agg(
-        F.sum(F.col("similarity") * F.col("neighbor_rating")).alias("_num"),
-        F.sum(F.abs("similarity")).alias("_den"),
-    )
+    sums = weights.groupBy(*PAIR).agg(*weighted_sums(F.col("similarity"), F.col("neighbor_rating")))
     scored = _known_flags(ratings, requests).join(sums, PAIR, "left")
     status = _status(F.col("_user_known"), F.col("_item_known"), F.col("_den"))
     return scored.select(
         *PAIR,
-        F.when(status == "ok", F.col("_num") / F.col("_den")).otherwise(F.lit(0.0)).alias("prediction"),
+        F.when(status == "ok", weighted_ratio()).otherwise(F.lit(0.0)).alias("prediction"),
         status.alias("status"),
     )
 
@@ -205,7 +223,7 @@ def _user_means(ratings: DataFrame) -> DataFrame:
 def _finish_user_based(ratings: DataFrame, requests: DataFrame, sums: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     scored = _known_flags(ratings, requests).join(_user_means(ratings), "user_id", "left").join(sums, PAIR, "left")
     status = _status(F.col("_user_known"), F.col("_item_known"), F.col("_den"))
-    pred = F.col("_mean") + F.col("_num") / F.col("_den")
+    pred = F.col("_mean") + weighted_ratio()
     return scored.select(
         *PAIR, *extra, F.when(status == "ok", pred).otherwise(F.lit(0.0)).alias("prediction"), status.alias("status")
     )
@@ -215,10 +233,7 @@ def predict_user_based(ratings: DataFrame, requests: DataFrame, k: int = 14, max
     """User-based predictions and status for each distinct request pair."""
     ranked = _ranked_nonzero(user_similarities(ratings, requests, max_overlap), ratings, k)
     chosen = ranked.where(_in_top(k))
-    sums = chosen.groupBy(*PAIR).agg(
-        F.sum(F.col("similarity") * F.col("neighbor_deviation")).alias("_num"),
-        F.sum(F.abs("similarity")).alias("_den"),
-    )
+    sums = chosen.groupBy(*PAIR).agg(*weighted_sums(F.col("similarity"), F.col("neighbor_deviation")))
     return _finish_user_based(ratings, requests, sums)
 
 
@@ -232,10 +247,7 @@ def predict_user_based_for_ks(
     ranked = _ranked_nonzero(user_similarities(ratings, requests, max_overlap), ratings, max(ks))
     ks_frame = ranked.sparkSession.createDataFrame([(int(k),) for k in ks], "k int")
     chosen = ranked.join(F.broadcast(ks_frame)).where(_in_top(F.col("k")))
-    sums = chosen.groupBy(*PAIR, "k").agg(
-        F.sum(F.col("similarity") * F.col("neighbor_deviation")).alias("_num"),
-        F.sum(F.abs("similarity")).alias("_den"),
-    )
+    sums = chosen.groupBy(*PAIR, "k").agg(*weighted_sums(F.col("similarity"), F.col("neighbor_deviation")))
     req = requests.select(*PAIR).join(F.broadcast(ks_frame))
     scored = (
         _known_flags(ratings, req.select(*PAIR).distinct())
@@ -244,7 +256,7 @@ def predict_user_based_for_ks(
         .join(sums, [*PAIR, "k"], "left")
     )
     status = _status(F.col("_user_known"), F.col("_item_known"), F.col("_den"))
-    pred = F.col("_mean") + F.col("_num") / F.col("_den")
+    pred = F.col("_mean") + weighted_ratio()
     return scored.select(
         *PAIR, "k", F.when(status == "ok", pred).otherwise(F.lit(0.0)).alias("prediction"), status.alias("status")
     )

@@ -28,9 +28,11 @@ hs AS (
     FROM hist h LEFT JOIN sim USING (i, j)
 ),
 kset AS (SELECT * FROM hs WHERE TRUE),
-agg AS (SELECT user_id, i AS business_id, sum(s * r_uj) AS num, sum(abs(s)) AS den FROM kset GROUP BY user_id, i),
+agg AS (SELECT user_id, i AS business_id, sum(s * r_uj) AS num, sum(abs(s)) AS den,
+            min(CASE WHEN s <> 0 THEN sign(s) * r_uj END) AS lo, max(CASE WHEN s <> 0 THEN sign(s) * r_uj END) AS hi
+     FROM kset GROUP BY user_id, i),
 status AS (
-    SELECT q.user_id, q.business_id, a.num, a.den,
+    SELECT q.user_id, q.business_id, a.num, a.den, a.lo, a.hi,
            CASE WHEN q.user_id NOT IN (SELECT user_id FROM train) THEN 'cold_user'
                 WHEN q.business_id NOT IN (SELECT business_id FROM train) THEN 'cold_item'
                 WHEN coalesce(a.den, 0) = 0 THEN 'no_weight'
@@ -38,7 +40,7 @@ status AS (
     FROM req q LEFT JOIN agg a USING (user_id, business_id)
 ),
 pred AS (
-    SELECT user_id, business_id, CASE WHEN status = 'ok' THEN num / den ELSE 0.0 END AS prediction, status
+    SELECT user_id, business_id, CASE WHEN status = 'ok' THEN least(greatest(num / den, lo), hi) ELSE 0.0 END AS prediction, status
     FROM status
 )
 SELECT user_id, business_id, prediction, status FROM pred

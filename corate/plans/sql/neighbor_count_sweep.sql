@@ -25,9 +25,11 @@ sims AS (
 allc AS (SELECT c.u, c.i, c.v, c.dvi, coalesce(sims.s, 0.0) AS s FROM cand c LEFT JOIN sims USING (u, i, v)),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY u, i ORDER BY round(s, 12) DESC, v) AS k FROM allc),
 ks AS (SELECT unnest([5, 10, 14, 20, 30]) AS kk),
-agg AS (SELECT u AS user_id, i AS business_id, kk, sum(s * dvi) AS num, sum(abs(s)) AS den FROM ranked JOIN ks ON k <= kk GROUP BY ALL),
+agg AS (SELECT u AS user_id, i AS business_id, kk, sum(s * dvi) AS num, sum(abs(s)) AS den,
+    min(CASE WHEN s <> 0 THEN sign(s) * dvi END) AS lo, max(CASE WHEN s <> 0 THEN sign(s) * dvi END) AS hi
+    FROM ranked JOIN ks ON k <= kk GROUP BY ALL),
 status AS (
-    SELECT q.user_id, q.business_id, ks.kk, a.num, a.den, us.s / us.n AS m,
+    SELECT q.user_id, q.business_id, ks.kk, a.num, a.den, a.lo, a.hi, us.s / us.n AS m,
            CASE WHEN q.user_id NOT IN (SELECT user_id FROM train) THEN 'cold_user'
                 WHEN q.business_id NOT IN (SELECT business_id FROM train) THEN 'cold_item'
                 WHEN coalesce(a.den, 0) = 0 THEN 'no_weight'
@@ -35,7 +37,7 @@ status AS (
     FROM req q CROSS JOIN ks LEFT JOIN agg a ON a.user_id = q.user_id AND a.business_id = q.business_id AND a.kk = ks.kk
     LEFT JOIN us ON us.user_id = q.user_id
 ),
-pred AS (SELECT user_id, business_id, kk, CASE WHEN status = 'ok' THEN m + num / den ELSE 0.0 END AS prediction, status FROM status)
+pred AS (SELECT user_id, business_id, kk, CASE WHEN status = 'ok' THEN m + least(greatest(num / den, lo), hi) ELSE 0.0 END AS prediction, status FROM status)
 SELECT CAST(p.kk AS INTEGER) AS k, sqrt(avg((t.rating - p.prediction) * (t.rating - p.prediction))) AS rmse, count(*) AS n,
        CAST(sum(CASE WHEN p.status = 'ok' THEN 1 ELSE 0 END) AS BIGINT) AS ok
 FROM test_ratings t JOIN pred p USING (user_id, business_id) GROUP BY p.kk
