@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.operators.ratings import valid_ratings
-from corate.session import checkpoint_dir
+from corate.session import materialize
 
 
 def number_within_groups(
@@ -31,19 +31,18 @@ def number_within_groups(
     spread over several partitions is still numbered in parallel: a small
     table of per-partition counts gives each partition its starting offset.
     No group, however large, is pulled into one task.  The ranged rows are
-    checkpointed so that both uses of the partition numbering see the same
-    partitions, also after a lost executor.
+    written out once so that both uses of the partition numbering see the
+    same partitions, also after a lost executor.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "numbered",
     )
     blocks = ranged.groupBy("_pid", *group_cols).agg(F.min("_row").alias("_first"), F.count("*").alias("_cnt"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -39,8 +39,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.functions.columns import cosine, rank_key
-from corate.operators.indexing import number_within_groups
-from corate.operators.ratings import PAIR, with_user_scale
+from corate.operators.indexing import id_index, number_within_groups
+from corate.operators.ratings import PAIR
+from corate.session import materialize
 from corate.operators.similarity import B1, B2, item_cosine_similarity
 
 STATUS_COLUMNS = ["user_id", "business_id", "prediction", "status"]
@@ -145,66 +146,120 @@ def item_neighbors_for_requests(
 # ---------------------------------------------------------------- user-based
 
 
-def user_similarities(ratings: DataFrame, requests: DataFrame, max_overlap: int = 14) -> DataFrame:
-    """s(v) for every request (u, i) and rater v of i sharing a business other than i with u.
+class _Encoded:
+    """Ratings and requests with user and business IDs replaced by dense numbers.
 
-    Returns user_id, business_id, neighbor_id, similarity and the neighbour's
-    deviation on i, ``neighbor_deviation = r(v, i) - m(v)``.  Raters without
-    such a business are absent; their similarity is 0.
+    Numbers follow the byte order of the IDs, so ordering by number is
+    ordering by ID (the overlap cap and the tie rule rely on that), while the
+    wide joins of the model move 4-byte keys instead of 22-character strings.
     """
-    scaled = with_user_scale(ratings).select("user_id", "business_id", "dev", "n_u")
-    req = requests.select(*PAIR)
-    # (u, i, j): the request's history, i left out; h = |H(u)|, the overlap bound.
-    hist = scaled.select("user_id", F.col("business_id").alias("shared_id"), F.col("dev").alias("dev_u"))
-    q = req.join(hist, "user_id").where(F.col("shared_id") != F.col("business_id"))
-    q = q.withColumn("h", F.count("*").over(Window.partitionBy(*PAIR)))
-    # (i, j, v): raters v of a requested business i and of another business j.
-    on_i = scaled.join(req.select("business_id").distinct(), "business_id", "left_semi").select(
-        F.col("user_id").alias("neighbor_id"), "business_id", F.col("dev").alias("dev_vi"), F.col("n_u").alias("n_v")
-    )
-    on_j = scaled.select(F.col("user_id").alias("neighbor_id"), F.col("business_id").alias("shared_id"), F.col("dev").alias("dev_v"))
-    p = on_i.join(on_j, "neighbor_id").where(F.col("shared_id") != F.col("business_id"))
-    keys = [*PAIR, "neighbor_id"]
+
+    def __init__(self, ratings: DataFrame, requests: DataFrame):
+        index = id_index(ratings, requests.select(*PAIR))
+        self.users = index.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col("idx").alias("u"))
+        self.items = index.where(F.col("kind") == "business").select(
+            F.col("id").alias("business_id"), F.col("idx").alias("b")
+        )
+        rated = ratings.select(*PAIR, "rating").join(self.users, "user_id").join(self.items, "business_id")
+        scale = rated.groupBy("u").agg(F.count("*").alias("n_u"), F.sum("rating").alias("s_u"))
+        self.scaled = rated.join(scale, "u").select(
+            "u", "b", (F.col("n_u") * F.col("rating") - F.col("s_u")).alias("dev"), "n_u"
+        )
+        self.requests = requests.select(*PAIR).join(self.users, "user_id").join(self.items, "business_id")
+
+    def decode_neighbors(self, df: DataFrame) -> DataFrame:
+        neighbors = self.users.select(F.col("user_id").alias("neighbor_id"), F.col("u").alias("v"))
+        return df.join(neighbors, "v")
+
+
+def _similarities(scaled: DataFrame, requests: DataFrame, max_overlap: int) -> DataFrame:
+    """s(v) on dense numbers: u, b (the request), v (the rater) and similarity."""
+    req = requests.select("u", "b")
+    hist = scaled.select("u", F.col("b").alias("j"), F.col("dev").alias("dev_u"))
+    q = req.join(hist, "u").where(F.col("j") != F.col("b"))
+    q = q.withColumn("h", F.count("*").over(Window.partitionBy("u", "b")))
+    on_i = scaled.join(req.select("b").distinct(), "b", "left_semi").select(F.col("u").alias("v"), "b")
+    on_j = scaled.select(F.col("u").alias("v"), F.col("b").alias("j"), F.col("dev").alias("dev_v"))
+    p = on_i.join(on_j, "v").where(F.col("j") != F.col("b"))
+    keys = ["u", "b", "v"]
     terms = [
         F.sum(F.col("dev_u") * F.col("dev_v")).alias("dot"),
         F.sum(F.col("dev_u") * F.col("dev_u")).alias("norm_u"),
         F.sum(F.col("dev_v") * F.col("dev_v")).alias("norm_v"),
-        F.first("dev_vi").alias("dev_vi"),
-        F.first("n_v").alias("n_v"),
     ]
     # A user with at most max_overlap other businesses can never exceed the cap.
-    small = q.where(F.col("h") <= max_overlap).join(p, ["business_id", "shared_id"])
-    big = q.where(F.col("h") > max_overlap).join(p, ["business_id", "shared_id"])
-    first_shared = Window.partitionBy(*keys).orderBy("shared_id")
+    small = q.where(F.col("h") <= max_overlap).join(p, ["b", "j"])
+    big = q.where(F.col("h") > max_overlap).join(p, ["b", "j"])
+    first_shared = Window.partitionBy(*keys).orderBy("j")
     big = big.withColumn("_rn", F.row_number().over(first_shared)).where(F.col("_rn") <= max_overlap)
     sums = small.groupBy(*keys).agg(*terms).unionByName(big.groupBy(*keys).agg(*terms))
-    return sums.select(
-        *keys,
-        cosine(F.col("dot"), F.col("norm_u"), F.col("norm_v")).alias("similarity"),
-        (F.col("dev_vi") / F.col("n_v")).alias("neighbor_deviation"),
-    )
+    return sums.select(*keys, cosine(F.col("dot"), F.col("norm_u"), F.col("norm_v")).alias("similarity"))
 
 
-def _ranked_nonzero(sims: DataFrame, ratings: DataFrame, k_max: int) -> DataFrame:
+def _with_neighbor_deviation(sims: DataFrame, scaled: DataFrame) -> DataFrame:
+    """Attach r(v, i) - m(v), the neighbour's deviation on the requested business."""
+    dev = scaled.select(F.col("u").alias("v"), "b", (F.col("dev") / F.col("n_u")).alias("neighbor_deviation"))
+    return sims.join(dev, ["v", "b"])
+
+
+def _nonzero_similarities(enc: _Encoded, max_overlap: int) -> DataFrame:
+    """The nonzero similarities, written once: ranking, counting and zero-filling all read them."""
+    sims = _similarities(enc.scaled, enc.requests, max_overlap).where(F.col("similarity") != 0)
+    return materialize(_with_neighbor_deviation(sims, enc.scaled), "user-similarities")
+
+
+def user_similarities(ratings: DataFrame, requests: DataFrame, max_overlap: int = 14) -> DataFrame:
+    """s(v) for every request (u, i) and rater v of i sharing a business other than i with u.
+
+    Returns user_id, business_id, neighbor_id, similarity and the neighbour's
+    deviation on i, ``neighbor_deviation = r(v, i) - m(v)``.  Raters without
+    such a business are absent; their similarity is 0.
+    """
+    enc = _Encoded(ratings, requests)
+    sims = _with_neighbor_deviation(_similarities(enc.scaled, enc.requests, max_overlap), enc.scaled)
+    out = enc.decode_neighbors(sims).join(enc.requests, ["u", "b"])
+    return out.select(*PAIR, "neighbor_id", "similarity", "neighbor_deviation")
+
+
+def _ranked_nonzero(nonzero: DataFrame, scaled: DataFrame, k_max: int) -> DataFrame:
     """Nonzero-similarity neighbours ranked within their sign, with the request's counts.
 
     ``sign_rank`` orders positives and negatives separately by similarity
-    descending, ties to the smaller neighbor_id; only the first ``k_max`` of
+    descending, ties to the smaller neighbour; only the first ``k_max`` of
     each sign are kept (a per-group limit Spark applies before the shuffle).
     ``n_pos``, ``n_neg`` and ``n_zero`` count the request's candidates by sign,
     zeros including raters without overlap.
     """
-    nonzero = sims.where(F.col("similarity") != 0).withColumn(
-        "_sign", F.when(F.col("similarity") > 0, F.lit(1)).otherwise(F.lit(-1))
-    )
-    order = Window.partitionBy(*PAIR, "_sign").orderBy(rank_key(F.col("similarity")).desc(), F.col("neighbor_id"))
-    ranked = nonzero.withColumn("sign_rank", F.row_number().over(order)).where(F.col("sign_rank") <= k_max)
-    counts = nonzero.groupBy(*PAIR).agg(
+    signed = nonzero.withColumn("_sign", F.when(F.col("similarity") > 0, F.lit(1)).otherwise(F.lit(-1)))
+    order = Window.partitionBy("u", "b", "_sign").orderBy(rank_key(F.col("similarity")).desc(), F.col("v"))
+    ranked = signed.withColumn("sign_rank", F.row_number().over(order)).where(F.col("sign_rank") <= k_max)
+    counts = signed.groupBy("u", "b").agg(
         F.sum(F.when(F.col("_sign") > 0, 1).otherwise(0)).alias("n_pos"),
         F.sum(F.when(F.col("_sign") < 0, 1).otherwise(0)).alias("n_neg"),
     )
-    raters = ratings.groupBy("business_id").agg(F.count("*").alias("n_raters"))
-    ranked = ranked.join(counts, PAIR).join(raters, "business_id")
+    raters = scaled.groupBy("b").agg(F.count("*").alias("n_raters"))
+    ranked = ranked.join(counts, ["u", "b"]).join(raters, "b")
+    return ranked.withColumn("n_zero", F.col("n_raters") - F.col("n_pos") - F.col("n_neg"))
+
+
+def _ranked_in_one_pass(nonzero: DataFrame, scaled: DataFrame, k_max: int) -> DataFrame:
+    """Like :func:`_ranked_nonzero`, reading the similarities once.
+
+    The sign counts are windows over the request, so the similarities need
+    not be stored to be read twice; the windows sort each request's nonzero
+    neighbours, spilling to disk when a request has very many.
+    """
+    signed = nonzero.withColumn("_sign", F.when(F.col("similarity") > 0, F.lit(1)).otherwise(F.lit(-1)))
+    request = Window.partitionBy("u", "b")
+    order = Window.partitionBy("u", "b", "_sign").orderBy(rank_key(F.col("similarity")).desc(), F.col("v"))
+    ranked = (
+        signed.withColumn("n_pos", F.sum(F.when(F.col("_sign") > 0, 1).otherwise(0)).over(request))
+        .withColumn("n_neg", F.sum(F.when(F.col("_sign") < 0, 1).otherwise(0)).over(request))
+        .withColumn("sign_rank", F.row_number().over(order))
+        .where(F.col("sign_rank") <= k_max)
+    )
+    raters = scaled.groupBy("b").agg(F.count("*").alias("n_raters"))
+    ranked = ranked.join(raters, "b")
     return ranked.withColumn("n_zero", F.col("n_raters") - F.col("n_pos") - F.col("n_neg"))
 
 
@@ -220,21 +275,9 @@ def _user_means(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id").agg((F.sum("rating") / F.count("*")).alias("_mean"))
 
 
-def _finish_user_based(ratings: DataFrame, requests: DataFrame, sums: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    scored = _known_flags(ratings, requests).join(_user_means(ratings), "user_id", "left").join(sums, PAIR, "left")
-    status = _status(F.col("_user_known"), F.col("_item_known"), F.col("_den"))
-    pred = F.col("_mean") + weighted_ratio()
-    return scored.select(
-        *PAIR, *extra, F.when(status == "ok", pred).otherwise(F.lit(0.0)).alias("prediction"), status.alias("status")
-    )
-
-
 def predict_user_based(ratings: DataFrame, requests: DataFrame, k: int = 14, max_overlap: int = 14) -> DataFrame:
     """User-based predictions and status for each distinct request pair."""
-    ranked = _ranked_nonzero(user_similarities(ratings, requests, max_overlap), ratings, k)
-    chosen = ranked.where(_in_top(k))
-    sums = chosen.groupBy(*PAIR).agg(*weighted_sums(F.col("similarity"), F.col("neighbor_deviation")))
-    return _finish_user_based(ratings, requests, sums)
+    return predict_user_based_for_ks(ratings, requests, [k], max_overlap).drop("k")
 
 
 def predict_user_based_for_ks(
@@ -244,13 +287,16 @@ def predict_user_based_for_ks(
 
     The similarities and the ranking are computed once for the largest k.
     """
-    ranked = _ranked_nonzero(user_similarities(ratings, requests, max_overlap), ratings, max(ks))
+    enc = _Encoded(ratings, requests)
+    sims = _similarities(enc.scaled, enc.requests, max_overlap).where(F.col("similarity") != 0)
+    ranked = _ranked_in_one_pass(_with_neighbor_deviation(sims, enc.scaled), enc.scaled, max(ks))
     ks_frame = ranked.sparkSession.createDataFrame([(int(k),) for k in ks], "k int")
     chosen = ranked.join(F.broadcast(ks_frame)).where(_in_top(F.col("k")))
-    sums = chosen.groupBy(*PAIR, "k").agg(*weighted_sums(F.col("similarity"), F.col("neighbor_deviation")))
+    sums = chosen.groupBy("u", "b", "k").agg(*weighted_sums(F.col("similarity"), F.col("neighbor_deviation")))
+    sums = sums.join(enc.requests, ["u", "b"]).drop("u", "b")
     req = requests.select(*PAIR).join(F.broadcast(ks_frame))
     scored = (
-        _known_flags(ratings, req.select(*PAIR).distinct())
+        _known_flags(ratings, requests)
         .join(req, PAIR)
         .join(_user_means(ratings), "user_id", "left")
         .join(sums, [*PAIR, "k"], "left")
@@ -271,29 +317,32 @@ def top_user_neighbors(ratings: DataFrame, requests: DataFrame, k: int = 14, max
     zeros reads only the first z + (its nonzero count) numbers, skipping its
     nonzero neighbours.
     """
-    sims = user_similarities(ratings, requests, max_overlap)
-    ranked = _ranked_nonzero(sims, ratings, k)
+    enc = _Encoded(ratings, requests)
+    nonzero = _nonzero_similarities(enc, max_overlap)
+    ranked = _ranked_nonzero(nonzero, enc.scaled, k)
     nonzero_rows = ranked.where(_in_top(k)).select(
-        *PAIR,
+        "u",
+        "b",
         F.when(F.col("_sign") > 0, F.col("sign_rank"))
         .otherwise(F.col("sign_rank") + F.col("n_pos") + F.col("n_zero"))
         .alias("rank"),
-        "neighbor_id",
+        "v",
         "similarity",
         "neighbor_deviation",
     )
-    nonzero = sims.where(F.col("similarity") != 0)
-    counts = nonzero.groupBy(*PAIR).agg(
+    counts = nonzero.groupBy("u", "b").agg(
         F.sum(F.when(F.col("similarity") > 0, 1).otherwise(0)).alias("n_pos"),
         F.count("*").alias("n_nonzero"),
     )
-    raters = ratings.groupBy("business_id").agg(F.count("*").alias("n_raters"))
-    warm = _known_flags(ratings, requests).where("_user_known AND _item_known").select(*PAIR)
+    raters = enc.scaled.groupBy("b").agg(F.count("*").alias("n_raters"))
+    users = enc.scaled.select("u").distinct()
+    warm = enc.requests.join(users, "u", "left_semi").select("u", "b")
     need = (
-        warm.join(counts, PAIR, "left")
-        .join(raters, "business_id")
+        warm.join(counts, ["u", "b"], "left")
+        .join(raters, "b")
         .select(
-            *PAIR,
+            "u",
+            "b",
             F.least(F.coalesce("n_pos", F.lit(0)), F.lit(k)).alias("pos_slots"),
             F.coalesce("n_nonzero", F.lit(0)).alias("n_nonzero"),
             (F.col("n_raters") - F.coalesce("n_nonzero", F.lit(0))).alias("n_zero"),
@@ -301,33 +350,31 @@ def top_user_neighbors(ratings: DataFrame, requests: DataFrame, k: int = 14, max
         .withColumn("zero_slots", F.least(F.col("n_zero"), F.lit(k) - F.col("pos_slots")))
         .where(F.col("zero_slots") > 0)
     )
-    scaled = with_user_scale(ratings).select(
-        "user_id", "business_id", (F.col("dev") / F.col("n_u")).alias("neighbor_deviation")
-    )
-    numbered = number_within_groups(scaled, ["business_id"], ["user_id"], "rater_pos").select(
-        "business_id", "rater_pos", F.col("user_id").alias("neighbor_id"), "neighbor_deviation"
+    numbered = number_within_groups(
+        enc.scaled.select("b", F.col("u").alias("v"), (F.col("dev") / F.col("n_u")).alias("neighbor_deviation")),
+        ["b"],
+        ["v"],
+        "rater_pos",
     )
     # The first zero_slots + n_nonzero raters hold at least zero_slots zero-similarity ones.
     pool = need.select(
-        *PAIR,
+        "u",
+        "b",
         "pos_slots",
         "zero_slots",
         F.explode(F.sequence(F.lit(1), F.col("zero_slots") + F.col("n_nonzero"))).alias("rater_pos"),
     )
-    first_zeros = Window.partitionBy(*PAIR).orderBy("rater_pos")
+    first_zeros = Window.partitionBy("u", "b").orderBy("rater_pos")
     zeros = (
-        pool.join(numbered, ["business_id", "rater_pos"])
-        .join(nonzero.select(*PAIR, "neighbor_id"), [*PAIR, "neighbor_id"], "left_anti")
+        pool.join(numbered, ["b", "rater_pos"])
+        .join(nonzero.select("u", "b", "v"), ["u", "b", "v"], "left_anti")
         .withColumn("_z", F.row_number().over(first_zeros))
         .where(F.col("_z") <= k)
         .where(F.col("_z") <= F.col("zero_slots"))
         .select(
-            *PAIR,
-            (F.col("pos_slots") + F.col("_z")).alias("rank"),
-            "neighbor_id",
-            F.lit(0.0).alias("similarity"),
+            "u", "b", (F.col("pos_slots") + F.col("_z")).alias("rank"), "v", F.lit(0.0).alias("similarity"),
             "neighbor_deviation",
         )
     )
-    out = nonzero_rows.unionByName(zeros)
+    out = enc.decode_neighbors(nonzero_rows.unionByName(zeros)).join(enc.requests, ["u", "b"])
     return out.select(*PAIR, F.col("rank").cast("int").alias("rank"), "neighbor_id", "similarity", "neighbor_deviation")

@@ -24,7 +24,7 @@ from corate.operators import factorization as fz
 from corate.operators import indexing as ix
 from corate.operators import neighborhood as nb
 from corate.operators import similarity as sm
-from corate.session import run_folder
+from corate.session import materialize, run_folder
 from corate.sources import lines as ln
 from corate.sources import sinks, tables as tb
 from corate.sources.ingest import ingest_rating_drops
@@ -63,7 +63,7 @@ def neighborhood_job(
         preds = nb.predict_item_based(train, requests)
     else:
         raise ValueError(f"unknown neighbourhood model {model!r}")
-    rows = test.join(preds, ["user_id", "business_id"]).checkpoint(eager=True)
+    rows = materialize(test.join(preds, ["user_id", "business_id"]), "job-rows")
     sinks.write_predictions(rows, output_path)
     report = ev.rmse(rows).first()
     return JobResult(
@@ -77,11 +77,11 @@ def als_job(lines: DataFrame, output_path: str, quarantine_path: str, rank: int
     train = ln.good_lines_of_kind(lines, "train").select("user_id", "business_id", "rating")
     test = _test_lines(lines)
     index = ix.id_index(train, test)
-    encoded = ix.encode_ratings(train, index).checkpoint(eager=True)
+    encoded = materialize(ix.encode_ratings(train, index), "als-input")
     model = fz.fit_als(encoded, rank=rank)
     pairs = fz.coverage(train, test.select("user_id", "business_id").distinct())
     preds = fz.predict_pairs(model, index, pairs)
-    rows = test.join(preds, ["user_id", "business_id"]).checkpoint(eager=True)
+    rows = materialize(test.join(preds, ["user_id", "business_id"]), "job-rows")
     sinks.write_predictions(rows, output_path)
     report = ev.rmse(rows).first()
     return JobResult(rows.select("user_id", "business_id", "prediction"), report.rmse, report.n, output_path, quarantine_path)
@@ -91,7 +91,7 @@ def jaccard_job(lines: DataFrame, output_path: str, quarantine_path: str, thresh
     """Business pairs with rater-set Jaccard similarity >= threshold, written sorted."""
     _quarantine(lines, quarantine_path)
     raters = ln.good_lines_of_kind(lines, "train").select("user_id", "business_id")
-    pairs = sm.jaccard_similar_businesses(raters, threshold).checkpoint(eager=True)
+    pairs = materialize(sm.jaccard_similar_businesses(raters, threshold), "jaccard-pairs")
     sinks.write_similar_pairs(pairs, output_path)
     return JobResult(pairs, None, pairs.count(), output_path, quarantine_path)
 

@@ -21,6 +21,7 @@ from corate.operators import ratings as rt
 from corate.operators import similarity as sm
 from corate.operators import sketches as sk
 from corate.sources import lines as ln
+from corate.session import materialize
 from corate.sources import tables as tb
 
 
@@ -270,14 +271,14 @@ ALS_RANKS = (2, 3, 5, 10)
 def als_rank_sweep(spark, tables_dir):
     """Test RMSE of ALS for several ranks; n and the baseline are the same in every row."""
     train, test, index, encoded = _als_inputs(spark, tables_dir)
-    encoded = encoded.checkpoint(eager=True)
+    encoded = materialize(encoded, "als-input")
     out = None
     for rank in ALS_RANKS:
         model = fz.fit_als(encoded, rank=rank)
         row = _als_rmse_row(train, _als_test_rows(train, test, index, model)[1]).select(
             F.lit(rank).cast("int").alias("rank"), "n", "rmse", "baseline_rmse"
         )
-        row = row.checkpoint(eager=True)
+        row = materialize(row, "als-rank")
         out = row if out is None else out.unionByName(row)
     return out
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -29,3 +29,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables, beneath the checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/corate-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet beneath the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the input only
+    once (an RDD checkpoint recomputes it to write it) and stores it
+    column-wise.  Use it where an intermediate result is read by several
+    branches of a plan or must stay fixed if an executor is lost.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
