@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct raters per business (relative error ``rsd``)."""
+def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimate of the distinct raters per business.
+
+    ``rsd`` is the relative standard deviation; at 0.005 small rater sets are
+    counted almost exactly and large ones stay well within 5%.
+    """
     return ratings.groupBy("business_id").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_raters"))
 
 
