@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if path:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # A single-machine session may use a local scratch folder; a cluster may not.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="corate-checkpoint-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder; corate checkpoints intermediate results there")
     return path
