@@ -162,38 +162,76 @@ class _Encoded:
         )
         rated = ratings.select(*PAIR, "rating").join(self.users, "user_id").join(self.items, "business_id")
         scale = rated.groupBy("u").agg(F.count("*").alias("n_u"), F.sum("rating").alias("s_u"))
-        self.scaled = rated.join(scale, "u").select(
-            "u", "b", (F.col("n_u") * F.col("rating") - F.col("s_u")).alias("dev"), "n_u"
+        # Both are small next to the model's joins and read by many branches: write them once.
+        self.scaled = materialize(
+            rated.join(scale, "u").select("u", "b", (F.col("n_u") * F.col("rating") - F.col("s_u")).alias("dev"), "n_u"),
+            "user-based-ratings",
+        )
+        self.requests = materialize(
+            requests.select(*PAIR).join(self.users, "user_id").join(self.items, "business_id"), "user-based-requests"
         )
-        self.requests = requests.select(*PAIR).join(self.users, "user_id").join(self.items, "business_id")
 
     def decode_neighbors(self, df: DataFrame) -> DataFrame:
         neighbors = self.users.select(F.col("user_id").alias("neighbor_id"), F.col("u").alias("v"))
         return df.join(neighbors, "v")
 
 
-def _similarities(scaled: DataFrame, requests: DataFrame, max_overlap: int) -> DataFrame:
-    """s(v) on dense numbers: u, b (the request), v (the rater) and similarity."""
+# Largest request-history side (rows of request x the user's other businesses)
+# that the user-based model broadcasts; beyond it both sides are shuffled.
+BROADCAST_HISTORY_ROWS = 2_000_000
+
+
+def _similarities(
+    scaled: DataFrame, requests: DataFrame, max_overlap: int, broadcast_rows: int = BROADCAST_HISTORY_ROWS
+) -> DataFrame:
+    """s(v) on dense numbers: u, b (the request), v (the rater) and similarity.
+
+    The contributions (request, rater v, shared business j) come from joining
+    the request histories q(u, b, j) with the co-rater rows p(b, j, v).  p is
+    partitioned by v; when q is small enough (its row count is measured
+    first) it is broadcast, so the contributions are summed per (u, b, v) in
+    the partitions that produce them and never shuffled.  Otherwise both sides
+    are shuffled on (b, j) and the sums on (u, b, v).
+
+    The overlap cap changes only groups sharing more than ``max_overlap``
+    businesses, which needs two users who each rated more than that many;
+    only those groups are summed again over their first businesses.
+    """
+    spark = scaled.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     req = requests.select("u", "b")
+    degree = scaled.groupBy("u").agg(F.count("*").alias("_deg"))
+    q_rows = req.join(degree, "u").select(F.sum("_deg")).first()[0] or 0
+    side = F.broadcast if q_rows <= broadcast_rows else (lambda df: df)
     hist = scaled.select("u", F.col("b").alias("j"), F.col("dev").alias("dev_u"))
     q = req.join(hist, "u").where(F.col("j") != F.col("b"))
-    q = q.withColumn("h", F.count("*").over(Window.partitionBy("u", "b")))
     on_i = scaled.join(req.select("b").distinct(), "b", "left_semi").select(F.col("u").alias("v"), "b")
     on_j = scaled.select(F.col("u").alias("v"), F.col("b").alias("j"), F.col("dev").alias("dev_v"))
-    p = on_i.join(on_j, "v").where(F.col("j") != F.col("b"))
+    p = on_i.repartition(n, "v").join(on_j.repartition(n, "v"), "v").where(F.col("j") != F.col("b"))
     keys = ["u", "b", "v"]
-    terms = [
-        F.sum(F.col("dev_u") * F.col("dev_v")).alias("dot"),
-        F.sum(F.col("dev_u") * F.col("dev_u")).alias("norm_u"),
-        F.sum(F.col("dev_v") * F.col("dev_v")).alias("norm_v"),
-    ]
-    # A user with at most max_overlap other businesses can never exceed the cap.
-    small = q.where(F.col("h") <= max_overlap).join(p, ["b", "j"])
-    big = q.where(F.col("h") > max_overlap).join(p, ["b", "j"])
+
+    def sums(df: DataFrame, *extra: F.Column) -> DataFrame:
+        return df.groupBy(*keys).agg(
+            F.sum(F.col("dev_u") * F.col("dev_v")).alias("dot"),
+            F.sum(F.col("dev_u") * F.col("dev_u")).alias("norm_u"),
+            F.sum(F.col("dev_v") * F.col("dev_v")).alias("norm_v"),
+            *extra,
+        )
+
+    full = materialize(sums(p.join(side(q), ["b", "j"]), F.count("*").alias("n_shared")), "user-pair-sums")
+    over = full.where(F.col("n_shared") > max_overlap).select(*keys)
+    heavy = degree.where(F.col("_deg") > max_overlap).select("u")
+    q_heavy = q.join(heavy, "u", "left_semi")
+    p_heavy = p.join(heavy.select(F.col("u").alias("v")), "v", "left_semi")
     first_shared = Window.partitionBy(*keys).orderBy("j")
-    big = big.withColumn("_rn", F.row_number().over(first_shared)).where(F.col("_rn") <= max_overlap)
-    sums = small.groupBy(*keys).agg(*terms).unionByName(big.groupBy(*keys).agg(*terms))
-    return sums.select(*keys, cosine(F.col("dot"), F.col("norm_u"), F.col("norm_v")).alias("similarity"))
+    capped = (
+        p_heavy.join(side(q_heavy), ["b", "j"])
+        .join(over, keys, "left_semi")
+        .withColumn("_rn", F.row_number().over(first_shared))
+        .where(F.col("_rn") <= max_overlap)
+    )
+    merged = full.where(F.col("n_shared") <= max_overlap).drop("n_shared").unionByName(sums(capped))
+    return merged.select(*keys, cosine(F.col("dot"), F.col("norm_u"), F.col("norm_v")).alias("similarity"))
 
 
 def _with_neighbor_deviation(sims: DataFrame, scaled: DataFrame) -> DataFrame:
