@@ -144,3 +144,23 @@ def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
     )
     numbered = number_within_groups(located, ["file_path"], ["_block", "_seq"], "line_no")
     return numbered.select("file_path", "line_no", "line")
+
+
+def read_ratings(spark: SparkSession, path: str, on_bad: str = "error") -> DataFrame:
+    """Typed ratings ``user_id, business_id, rating`` from rating text files under ``path``.
+
+    Header lines are dropped wherever they occur and blank lines are skipped.
+    With ``on_bad="error"`` a bad line fails the job when it is read (Spark's
+    ``raise_error``, naming the file and line); with ``on_bad="drop"`` it is
+    left out (see :func:`bad_rating_lines` for a quarantine).
+    """
+    classified = classify_lines(read_rating_files(spark, path))
+    good = F.col("line_class") == "good"
+    if on_bad == "error":
+        message = F.concat(F.lit("bad rating line "), F.col("file_path"), F.lit(":"), F.col("line_no").cast("string"))
+        keep = F.when(F.col("line_class") == "bad", F.raise_error(message).cast("boolean")).otherwise(good)
+    elif on_bad == "drop":
+        keep = good
+    else:
+        raise ValueError("on_bad must be 'error' or 'drop'")
+    return classified.where(keep).select("user_id", "business_id", "rating")

@@ -125,3 +125,13 @@ def test_ingest_loads_each_file_once(spark):
         ("d/train/f1.csv", 2, "u1", "a", 5.0, "train"),
     ]
     assert [(r.line_no, r.reason) for r in tables.quarantine().collect()] == [(3, "too_few_fields")]
+
+
+def test_read_ratings_drops_or_fails(spark):
+    root = tempfile.mkdtemp(prefix="corate-read-")
+    with open(f"{root}/r.csv", "w") as fh:
+        fh.write("user_id,business_id,stars\nu1,a,5\nuser_id,business_id,stars\n\nu2,b, 3.5\nu3,c,oops\n")
+    got = sorted(tuple(r) for r in ln.read_ratings(spark, root, on_bad="drop").collect())
+    assert got == [("u1", "a", 5.0), ("u2", "b", 3.5)]
+    with pytest.raises(Exception, match="bad rating line"):
+        ln.read_ratings(spark, root, on_bad="error").collect()
