@@ -108,8 +108,14 @@ def item_neighbor_weights(
     hi = F.greatest("business_id", "neighbor_business_id")
     cand = cand.withColumn(B1, lo).withColumn(B2, hi).join(sims, [B1, B2], "left").drop(B1, B2)
     cand = cand.withColumn("similarity", F.coalesce("similarity", F.lit(0.0)))
-    h = F.count("*").over(Window.partitionBy(*PAIR))
-    cand = cand.withColumn("history_size", h)
+    # |H| = the user's rating count, less one if they rated the requested business;
+    # an aggregate joined per request, not a window over a heavy user's whole history.
+    degree = ratings.groupBy("user_id").agg(F.count("*").alias("_deg"))
+    own = ratings.select(*PAIR).withColumn("_own", F.lit(1))
+    sizes = requests.select(*PAIR).join(degree, "user_id").join(own, PAIR, "left").select(
+        *PAIR, (F.col("_deg") - F.coalesce("_own", F.lit(0))).alias("history_size")
+    )
+    cand = cand.join(sizes, PAIR)
     if history_limit is None:
         in_k = F.lit(True)
     else:
