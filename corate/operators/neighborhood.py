@@ -123,10 +123,16 @@ def item_neighbor_weights(
     return cand.withColumn("in_k", in_k)
 
 
+def _stored(ratings: DataFrame) -> DataFrame:
+    """The training ratings written once: every branch of a model reads them."""
+    return materialize(ratings.select(*PAIR, "rating"), "model-ratings")
+
+
 def predict_item_based(
     ratings: DataFrame, requests: DataFrame, max_overlap: int = 4000, history_limit: int | None = 4000
 ) -> DataFrame:
     """Item-based predictions and status for each distinct request pair."""
+    ratings = _stored(ratings)
     weights = item_neighbor_weights(ratings, requests, max_overlap, history_limit).where("in_k")
     sums = weights.groupBy(*PAIR).agg(*weighted_sums(F.col("similarity"), F.col("neighbor_rating")))
     scored = _known_flags(ratings, requests).join(sums, PAIR, "left")
@@ -142,6 +148,7 @@ def item_neighbors_for_requests(
     ratings: DataFrame, requests: DataFrame, max_overlap: int = 4000, history_limit: int | None = 4000
 ) -> DataFrame:
     """The neighbour set K of each warm request, with s(j) and the user's rating of j."""
+    ratings = _stored(ratings)
     weights = item_neighbor_weights(ratings, requests, max_overlap, history_limit).where("in_k")
     items = ratings.select("business_id").distinct()
     return weights.join(items, "business_id", "left_semi").select(
@@ -236,7 +243,9 @@ def _similarities(
         .withColumn("_rn", F.row_number().over(first_shared))
         .where(F.col("_rn") <= max_overlap)
     )
-    merged = full.where(F.col("n_shared") <= max_overlap).drop("n_shared").unionByName(sums(capped))
+    capped = materialize(sums(capped), "user-pair-sums-capped")
+    # Both parts are stored, so the similarities can be read again cheaply.
+    merged = full.where(F.col("n_shared") <= max_overlap).drop("n_shared").unionByName(capped)
     return merged.select(*keys, cosine(F.col("dot"), F.col("norm_u"), F.col("norm_v")).alias("similarity"))
 
 
@@ -247,9 +256,8 @@ def _with_neighbor_deviation(sims: DataFrame, scaled: DataFrame) -> DataFrame:
 
 
 def _nonzero_similarities(enc: _Encoded, max_overlap: int) -> DataFrame:
-    """The nonzero similarities, written once: ranking, counting and zero-filling all read them."""
-    sims = _similarities(enc.scaled, enc.requests, max_overlap).where(F.col("similarity") != 0)
-    return materialize(_with_neighbor_deviation(sims, enc.scaled), "user-similarities")
+    """The nonzero similarities; stored by :func:`_similarities`, so cheap to read more than once."""
+    return _similarities(enc.scaled, enc.requests, max_overlap).where(F.col("similarity") != 0)
 
 
 def user_similarities(ratings: DataFrame, requests: DataFrame, max_overlap: int = 14) -> DataFrame:
@@ -286,27 +294,6 @@ def _ranked_nonzero(nonzero: DataFrame, scaled: DataFrame, k_max: int) -> DataFr
     return ranked.withColumn("n_zero", F.col("n_raters") - F.col("n_pos") - F.col("n_neg"))
 
 
-def _ranked_in_one_pass(nonzero: DataFrame, scaled: DataFrame, k_max: int) -> DataFrame:
-    """Like :func:`_ranked_nonzero`, reading the similarities once.
-
-    The sign counts are windows over the request, so the similarities need
-    not be stored to be read twice; the windows sort each request's nonzero
-    neighbours, spilling to disk when a request has very many.
-    """
-    signed = nonzero.withColumn("_sign", F.when(F.col("similarity") > 0, F.lit(1)).otherwise(F.lit(-1)))
-    request = Window.partitionBy("u", "b")
-    order = Window.partitionBy("u", "b", "_sign").orderBy(rank_key(F.col("similarity")).desc(), F.col("v"))
-    ranked = (
-        signed.withColumn("n_pos", F.sum(F.when(F.col("_sign") > 0, 1).otherwise(0)).over(request))
-        .withColumn("n_neg", F.sum(F.when(F.col("_sign") < 0, 1).otherwise(0)).over(request))
-        .withColumn("sign_rank", F.row_number().over(order))
-        .where(F.col("sign_rank") <= k_max)
-    )
-    raters = scaled.groupBy("b").agg(F.count("*").alias("n_raters"))
-    ranked = ranked.join(raters, "b")
-    return ranked.withColumn("n_zero", F.col("n_raters") - F.col("n_pos") - F.col("n_neg"))
-
-
 def _in_top(k: F.Column | int) -> F.Column:
     """Whether a ranked nonzero neighbour is among the first k candidates overall."""
     k = F.lit(k) if isinstance(k, int) else k
@@ -331,11 +318,11 @@ def predict_user_based_for_ks(
 
     The similarities and the ranking are computed once for the largest k.
     """
+    ratings = _stored(ratings)
     enc = _Encoded(ratings, requests)
-    sims = _similarities(enc.scaled, enc.requests, max_overlap).where(F.col("similarity") != 0)
-    ranked = _ranked_in_one_pass(_with_neighbor_deviation(sims, enc.scaled), enc.scaled, max(ks))
+    ranked = _ranked_nonzero(_nonzero_similarities(enc, max_overlap), enc.scaled, max(ks))
     ks_frame = ranked.sparkSession.createDataFrame([(int(k),) for k in ks], "k int")
-    chosen = ranked.join(F.broadcast(ks_frame)).where(_in_top(F.col("k")))
+    chosen = _with_neighbor_deviation(ranked.join(F.broadcast(ks_frame)).where(_in_top(F.col("k"))), enc.scaled)
     sums = chosen.groupBy("u", "b", "k").agg(*weighted_sums(F.col("similarity"), F.col("neighbor_deviation")))
     sums = sums.join(enc.requests, ["u", "b"]).drop("u", "b")
     req = requests.select(*PAIR).join(F.broadcast(ks_frame))
@@ -361,10 +348,11 @@ def top_user_neighbors(ratings: DataFrame, requests: DataFrame, k: int = 14, max
     zeros reads only the first z + (its nonzero count) numbers, skipping its
     nonzero neighbours.
     """
+    ratings = _stored(ratings)
     enc = _Encoded(ratings, requests)
     nonzero = _nonzero_similarities(enc, max_overlap)
     ranked = _ranked_nonzero(nonzero, enc.scaled, k)
-    nonzero_rows = ranked.where(_in_top(k)).select(
+    nonzero_rows = _with_neighbor_deviation(ranked.where(_in_top(k)), enc.scaled).select(
         "u",
         "b",
         F.when(F.col("_sign") > 0, F.col("sign_rank"))
