@@ -1,4 +1,4 @@
-"""Run a query's DuckDB reference SQL over the same Parquet tables."""
+"""Run a query's expected-result SQL in DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
