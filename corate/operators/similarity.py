@@ -127,9 +127,66 @@ def business_corater_counts(ratings: DataFrame) -> DataFrame:
     )
 
 
-def jaccard_similar_businesses(ratings: DataFrame, threshold: float = 0.5) -> DataFrame:
+# Largest self-join (sum over users of their business count squared) that exact
+# Jaccard runs directly; beyond it, prefix filtering keeps the join small.
+FULL_JOIN_PAIR_ROWS = 20_000_000
+
+
+def jaccard_similar_businesses(
+    ratings: DataFrame, threshold: float = 0.5, full_join_rows: int = FULL_JOIN_PAIR_ROWS
+) -> DataFrame:
     """Exact Jaccard similarity of rater sets for every pair a < b with J >= threshold.
 
+    The size of the plain self-join is measured first (one aggregation): when
+    it is small the pairs are counted directly, otherwise prefix filtering
+    avoids the quadratic cost of very active users.  Both give the same rows.
+    """
+    members = ratings.select("business_id", "user_id").distinct()
+    activity = members.groupBy("user_id").agg(F.count("*").alias("_n"))
+    pair_rows = activity.select(F.sum(F.col("_n") * F.col("_n"))).first()[0] or 0
+    if pair_rows <= full_join_rows:
+        return jaccard_similar_businesses_by_full_join(ratings, threshold)
+    return jaccard_similar_businesses_by_prefix(ratings, threshold)
+
+
+def jaccard_similar_businesses_by_prefix(ratings: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Exact Jaccard pairs at or above ``threshold`` through prefix filtering.
+
+    Prefix filtering (Bayardo, Ma and Srikant, 2007): order every rater set
+    by a global order that puts rare raters first; two sets with J >= t share
+    a rater among the first ``|S| - ceil(t |S|) + 1`` of each.  Only those
+    prefixes are joined, so users who rated a large share of all businesses,
+    last in the order, rarely enter the join that would otherwise be
+    quadratic in their activity.  Candidates are then verified exactly.
+    """
+    from corate.operators.indexing import number_within_groups
+
+    t = float(threshold)
+    members = ratings.select("business_id", "user_id").distinct()
+    sizes = members.groupBy("business_id").agg(F.count("*").alias("size"))
+    freq = members.groupBy("user_id").agg(F.count("*").alias("freq"))
+    ordered = number_within_groups(members.join(freq, "user_id"), ["business_id"], ["freq", "user_id"], "pos")
+    prefix_len = F.col("size") - F.ceil(F.lit(t) * F.col("size")) + 1
+    prefixes = ordered.join(sizes, "business_id").where(F.col("pos") <= prefix_len)
+    x = prefixes.select("user_id", F.col("business_id").alias(B1), F.col("size").alias("size_1"))
+    y = prefixes.select("user_id", F.col("business_id").alias(B2), F.col("size").alias("size_2"))
+    candidates = (
+        x.join(y, "user_id")
+        .where(
+            (F.col(B1) < F.col(B2))
+            & (F.col("size_1") >= F.lit(t) * F.col("size_2"))
+            & (F.col("size_2") >= F.lit(t) * F.col("size_1"))
+        )
+        .select(B1, B2)
+        .distinct()
+    )
+    verified = exact_jaccard_for_pairs(ratings, candidates)
+    return verified.where(F.col("similarity") >= F.lit(t))
+
+
+def jaccard_similar_businesses_by_full_join(ratings: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The same pairs from the full self-join of rater sets (cost: sum of squared user activity).
+
     J >= t implies that the smaller set holds at least t times the larger, so
     pair rows failing that are dropped before they are shuffled and counted.
     """

@@ -123,3 +123,24 @@ def test_overlap_cap_keeps_smallest_ids(spark):
         num = sum(x * y for x, y in zip(du, dv))
         want = 0.0 if num == 0 else num / math.sqrt(sum(x * x for x in du) * sum(y * y for y in dv))
         assert row.similarity == pytest.approx(want, abs=1e-12)
+
+
+def test_prefix_filtered_jaccard_equals_full_join(spark):
+    import random
+
+    # Made-up rater sets: look-alike businesses share most raters; a few users rate almost everything.
+    rnd = random.Random(5)
+    rows = []
+    for b in range(60):
+        base = rnd.sample(range(200), rnd.randint(1, 25))
+        rows += [(f"u{u:03d}", f"b{b:02d}") for u in base]
+        if b % 3 == 0:
+            twin = [u for u in base if rnd.random() < 0.8] + rnd.sample(range(200), 2)
+            rows += [(f"u{u:03d}", f"t{b:02d}") for u in twin]
+    rows += [("heavy", f"b{b:02d}") for b in range(60)]
+    df = spark.createDataFrame(rows, "user_id string, business_id string").withColumn("rating", F.lit(3.0))
+    for t in (0.5, 0.3, 0.8):
+        fast = sorted(tuple(r) for r in sm.jaccard_similar_businesses_by_prefix(df, t).collect())
+        full = sorted(tuple(r) for r in sm.jaccard_similar_businesses_by_full_join(df, t).collect())
+        assert fast == full
+        assert fast
