@@ -195,7 +195,7 @@ BROADCAST_HISTORY_ROWS = 2_000_000
 
 
 def _similarities(
-    scaled: DataFrame, requests: DataFrame, max_overlap: int, broadcast_rows: int = BROADCAST_HISTORY_ROWS
+    scaled: DataFrame, requests: DataFrame, max_overlap: int, broadcast_rows: int | None = None
 ) -> DataFrame:
     """s(v) on dense numbers: u, b (the request), v (the rater) and similarity.
 
@@ -215,7 +215,8 @@ def _similarities(
     req = requests.select("u", "b")
     degree = scaled.groupBy("u").agg(F.count("*").alias("_deg"))
     q_rows = req.join(degree, "u").select(F.sum("_deg")).first()[0] or 0
-    side = F.broadcast if q_rows <= broadcast_rows else (lambda df: df)
+    limit = BROADCAST_HISTORY_ROWS if broadcast_rows is None else broadcast_rows
+    side = F.broadcast if q_rows <= limit else (lambda df: df)
     hist = scaled.select("u", F.col("b").alias("j"), F.col("dev").alias("dev_u"))
     q = req.join(hist, "u").where(F.col("j") != F.col("b"))
     on_i = scaled.join(req.select("b").distinct(), "b", "left_semi").select(F.col("u").alias("v"), "b")

@@ -144,3 +144,13 @@ def test_prefix_filtered_jaccard_equals_full_join(spark):
         full = sorted(tuple(r) for r in sm.jaccard_similar_businesses_by_full_join(df, t).collect())
         assert fast == full
         assert fast
+
+
+def test_user_based_without_broadcast(frames, monkeypatch):
+    # Above the broadcast bound both join sides are shuffled; the answers must not change.
+    monkeypatch.setattr(nb, "BROADCAST_HISTORY_ROWS", 0)
+    train, test = frames
+    got = as_dict(nb.predict_user_based(train, request_pairs(test), k=2, max_overlap=1))
+    assert got[("u1", "d")] == (6.0, "ok")
+    assert got[("u3", "c")] == (2.0, "ok")
+    assert as_dict(nb.predict_user_based(train, request_pairs(test)))[("u1", "d")] == (5.378334, "ok")
