@@ -154,3 +154,13 @@ def test_user_based_without_broadcast(frames, monkeypatch):
     assert got[("u1", "d")] == (6.0, "ok")
     assert got[("u3", "c")] == (2.0, "ok")
     assert as_dict(nb.predict_user_based(train, request_pairs(test)))[("u1", "d")] == (5.378334, "ok")
+
+
+def test_empty_test_set(spark, frames):
+    train, _ = frames
+    empty = spark.createDataFrame([], "user_id string, business_id string, rating double")
+    for predict in (nb.predict_user_based, nb.predict_item_based):
+        preds = predict(train, request_pairs(empty))
+        assert preds.count() == 0
+        row = ev.model_rmse(empty, preds).first()
+        assert row.rmse is None and row.n == 0
