@@ -108,3 +108,22 @@ def test_sketches_within_bounds(spark):
         slack = max(1, 0.01 * n)
         assert r.n == n
         assert any(xs[k - 1] == r.median_rating for k in range(1, n + 1) if abs(k - h) <= slack)
+
+
+def test_top10_laws_on_tables(spark):
+    folder = tables("sf0.01")
+    top = q.als_top10_recommendations(spark, folder).collect()
+    rated = {(r.user_id, r.business_id) for r in valid_ratings(tb.train_ratings(spark, folder)).collect()}
+    users = {u for u, _ in rated}
+    items = {b for _, b in rated}
+    by_user = {}
+    for r in top:
+        assert (r.user_id, r.business_id) not in rated
+        by_user.setdefault(r.user_id, []).append(r)
+    assert set(by_user) == users
+    for user, recs in by_user.items():
+        recs.sort(key=lambda r: r.rank)
+        assert [r.rank for r in recs] == list(range(1, len(recs) + 1))
+        for a, b in zip(recs, recs[1:]):
+            assert a.score > b.score or (a.score == b.score and a.business_id < b.business_id)
+        assert len(recs) == min(10, sum(1 for i in items if (user, i) not in rated))
