@@ -2,32 +2,24 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir`` or the context.
+    """The folder for intermediate results, which all executors must share.
 
-    Operators that must fix an intermediate result (dense numbering, model
-    inputs) checkpoint there, and jobs without an explicit output place their
-    tables beneath it.  The folder must be shared storage on a cluster.
+    This is ``spark.checkpoint.dir``, or the folder set on the context.  If
+    neither is set, it is a folder beneath the SQL warehouse, which a cluster
+    shares already.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-            path = sc.getCheckpointDir()
-    if not path and sc.master.startswith("local"):
-        # A single-machine session may use a local scratch folder; a cluster may not.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="corate-checkpoint-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
         path = sc.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder; corate checkpoints intermediate results there")
     return path
 
 
@@ -46,4 +38,4 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
