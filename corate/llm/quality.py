@@ -19,13 +19,15 @@ BITS = 18
 #: Labelled texts that the classifier is fitted on at most, chosen by a hash of their ID.
 TRAINING_ROWS = 20_000
 PASSES = 3
+#: Stands for every pair of equal words.
+REPEATED = np.uint64(2)
 RATE, SMOOTHING, L1, L2 = 0.5, 1.0, 0.02, 0.1
 
 
 def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """The features of each text: a number below 2^BITS for each word and each pair of neighbours.
 
-    Runs of signs are words too.  Yields the first text of a step, the text after
+    Runs of signs are words too, and all pairs of equal words are one feature.  Yields the first text of a step, the text after
     its last one, the features, and where each text's features start, with their
     number at the end.
     """
@@ -33,7 +35,7 @@ def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         # Word i and the pair that it begins stand side by side; the last word of a text begins none.
         pairs = np.empty((len(words), 2), np.uint64)
         pairs[:, 0] = words
-        pairs[:-1, 1] = mix(words[:-1]) + words[1:]
+        pairs[:-1, 1] = np.where(words[1:] == words[:-1], REPEATED, mix(words[:-1]) + words[1:])
         inside = np.ones((len(words), 2), bool)
         inside[bounds[1:][np.diff(bounds) > 0] - 1, 1] = False
         n_words = np.diff(bounds)
