@@ -159,8 +159,10 @@ class BytePairTokenizer:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-#: One tokenizer per vocabulary and Python worker.
-tokenizer = lru_cache(2)(BytePairTokenizer)
+@lru_cache(2)
+def tokenizer(definition: str) -> BytePairTokenizer:
+    """The tokenizer of a vocabulary, built once in each Python worker."""
+    return BytePairTokenizer(definition)
 
 
 def encoder(definition: str) -> Callable[[Column], Column]:
