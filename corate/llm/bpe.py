@@ -28,7 +28,7 @@ from tokenizers import pre_tokenizers
 #: other signs with at most one leading space, and runs of white space.
 WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: Words kept with their encoding in each Python worker, to encode frequent words once.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 400_000
 LONGEST_CACHED = 64
 
 
@@ -54,18 +54,24 @@ def _splits_differently(word: str) -> bool:
     )
 
 
+def token_bytes(vocabulary: dict) -> dict[int, bytes]:
+    """The bytes that each token ID stands for."""
+    signs = byte_signs()
+    added = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
+    tokens = {i: bytes(signs[c] for c in token) for token, i in vocabulary["model"]["vocab"].items() if token not in added}
+    return tokens | {i: token.encode() for token, i in added.items()}
+
+
 class BytePairTokenizer:
     """Encodes and decodes with a byte-level vocabulary in the ``tokenizers`` library's JSON format."""
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
-        signs = byte_signs()
         ids: dict[str, int] = parts["model"]["vocab"]
         added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.added = added
         self.added_pattern = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
-        self.token_bytes = {i: bytes(signs[c] for c in token) for token, i in ids.items() if token not in added}
-        self.token_bytes |= {i: token.encode() for token, i in added.items()}
+        self.token_bytes = token_bytes(parts)
         self.rank: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int, int]] = {}  # token: its left part, right part and merge rank
         for rank, merge in enumerate(parts["model"]["merges"]):
@@ -75,7 +81,7 @@ class BytePairTokenizer:
             self.halves[ids[left + right]] = (*pair, rank)
         self.right_edge = lru_cache(None)(lambda token: self._edge(token, 1))
         self.left_edge = lru_cache(None)(lambda token: self._edge(token, 0))
-        self.compatible = lru_cache(1 << 19)(self._compatible)
+        self.compatible = lru_cache(1 << 18)(self._compatible)
         self.automaton = ahocorasick.Automaton()
         for token, i in ids.items():
             if token in added:
@@ -154,10 +160,6 @@ class BytePairTokenizer:
             start = match.end()
         return ids + self._encode_part(text[start:]) if start else self._encode_part(text)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token IDs.  Bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
-
 
 @lru_cache(2)
 def tokenizer(definition: str) -> BytePairTokenizer:
@@ -165,6 +167,16 @@ def tokenizer(definition: str) -> BytePairTokenizer:
     return BytePairTokenizer(definition)
 
 
+@lru_cache(2)
+def _decoding(definition: str) -> dict[int, bytes]:
+    return token_bytes(json.loads(definition))
+
+
+def decode(ids: list[int], tokens: dict[int, bytes]) -> str:
+    """The text of token IDs.  Bytes that are not UTF-8 become replacement characters."""
+    return b"".join(map(tokens.__getitem__, ids)).decode("utf-8", "replace")
+
+
 def encoder(definition: str) -> Callable[[Column], Column]:
     """A function from a text column to its token IDs (array of int).
 
@@ -176,7 +188,7 @@ def encoder(definition: str) -> Callable[[Column], Column]:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = tokenizer(definition)
         for texts in batches:
-            rows = [None if text is None else np.array(bpe.encode(text), dtype=np.int32) for text in texts.to_pylist()]
+            rows = [np.array(bpe.encode(text.as_py()), dtype=np.int32) if text.is_valid else None for text in texts]
             ends = np.cumsum([0, *(0 if ids is None else len(ids) for ids in rows)], dtype=np.int32)
             values = np.concatenate([np.empty(0, np.int32), *(ids for ids in rows if ids is not None)])
             missing = pa.array([ids is None for ids in rows], pa.bool_())
@@ -193,13 +205,11 @@ def decoder(definition: str) -> Callable[[Column], Column]:
     """
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = tokenizer(definition)
+    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = _decoding(definition)
         for rows in batches:
-            ids, ends = rows.values.to_numpy(zero_copy_only=False).tolist(), rows.offsets.to_pylist()
-            yield pa.array(
-                [bpe.decode(ids[a:b]) if valid else None for a, b, valid in zip(ends, ends[1:], rows.is_valid().to_pylist())],
-                pa.string(),
-            )
+            ids, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_pylist()
+            valid = rows.is_valid().to_pylist()
+            yield pa.array([decode(ids[a:b].tolist(), tokens) if v else None for a, b, v in zip(ends, ends[1:], valid)], pa.string())
 
-    return decode
+    return texts
