@@ -30,6 +30,8 @@ WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+
 #: Words kept with their encoding in each Python worker, to encode frequent words once.
 CACHED_WORDS = 150_000
 LONGEST_CACHED = 64
+#: Texts whose tokens a worker holds at a time.
+STEP_ROWS = 500
 
 
 def byte_signs() -> dict[str, int]:
@@ -177,6 +179,25 @@ def decode(ids: list[int], tokens: dict[int, bytes]) -> str:
     return b"".join(map(tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
+def _encoded(texts: pa.Array, definition: str) -> pa.ListArray:
+    bpe = tokenizer(definition)
+    rows = [np.array(bpe.encode(text.as_py()), dtype=np.int32) if text.is_valid else None for text in texts]
+    ends = np.cumsum([0, *(0 if ids is None else len(ids) for ids in rows)], dtype=np.int32)
+    values = np.concatenate([np.empty(0, np.int32), *(ids for ids in rows if ids is not None)])
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values), mask=pa.array([ids is None for ids in rows], pa.bool_()))
+
+
+def _decoded(rows: pa.ListArray, definition: str) -> pa.StringArray:
+    tokens = _decoding(definition)
+    ids, ends, valid = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_pylist(), rows.is_valid().to_pylist()
+    return pa.array([decode(ids[a:b].tolist(), tokens) if v else None for a, b, v in zip(ends, ends[1:], valid)], pa.string())
+
+
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        yield from (batch.slice(i, STEP_ROWS) for i in range(0, len(batch), STEP_ROWS))
+
+
 def encoder(definition: str) -> Callable[[Column], Column]:
     """A function from a text column to its token IDs (array of int).
 
@@ -185,16 +206,10 @@ def encoder(definition: str) -> Callable[[Column], Column]:
     """
 
     @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = tokenizer(definition)
-        for texts in batches:
-            rows = [np.array(bpe.encode(text.as_py()), dtype=np.int32) if text.is_valid else None for text in texts]
-            ends = np.cumsum([0, *(0 if ids is None else len(ids) for ids in rows)], dtype=np.int32)
-            values = np.concatenate([np.empty(0, np.int32), *(ids for ids in rows if ids is not None)])
-            missing = pa.array([ids is None for ids in rows], pa.bool_())
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(values), mask=missing)
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_encoded(texts, definition) for texts in _slices(batches))
 
-    return encode
+    return encode_texts
 
 
 def decoder(definition: str) -> Callable[[Column], Column]:
@@ -205,11 +220,23 @@ def decoder(definition: str) -> Callable[[Column], Column]:
     """
 
     @F.arrow_udf("string")
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = _decoding(definition)
-        for rows in batches:
-            ids, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_pylist()
-            valid = rows.is_valid().to_pylist()
-            yield pa.array([decode(ids[a:b].tolist(), tokens) if v else None for a, b, v in zip(ends, ends[1:], valid)], pa.string())
-
-    return texts
+    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_decoded(rows, definition) for rows in _slices(batches))
+
+    return decode_ids
+
+
+def round_trip(definition: str) -> Callable[[Column], Column]:
+    """A function from a text column to ``token_ids`` and the text ``decoded`` from them.
+
+    This is :func:`encoder` and :func:`decoder` in one pass, so that only one Python worker
+    holds the texts.
+    """
+
+    @F.arrow_udf("struct<token_ids array<int>, decoded string>")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _slices(batches):
+            ids = _encoded(texts, definition)
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, definition)], ["token_ids", "decoded"])
+
+    return encode_and_decode

@@ -43,8 +43,8 @@ def sha256(value: Column) -> Column:
 
 def with_tokens(documents: DataFrame, definition: str) -> DataFrame:
     """Documents with the token IDs of their text (null: empty) and the text decoded from them."""
-    encoded = documents.withColumn("token_ids", bpe.encoder(definition)(F.coalesce("text", F.lit(""))))
-    return encoded.withColumn("decoded", bpe.decoder(definition)(F.col("token_ids")))
+    tokens = bpe.round_trip(definition)(F.coalesce("text", F.lit("")))
+    return documents.withColumn("tokens", tokens).select(*documents.columns, "tokens.*")
 
 
 def token_digests(documents: DataFrame, definition: str) -> DataFrame:
