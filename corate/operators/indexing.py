@@ -70,11 +70,6 @@ def id_index(*frames: DataFrame) -> DataFrame:
     return numbered.select("kind", "id", (F.col("pos") - 1).cast("int").alias("idx"))
 
 
-def training_id_index(train: DataFrame, test: DataFrame) -> DataFrame:
-    """The index over valid training rows and all test rows."""
-    return id_index(valid_ratings(train), test)
-
-
 def _side(index: DataFrame, kind: str, id_col: str, idx_col: str) -> DataFrame:
     return index.where(F.col("kind") == kind).select(F.col("id").alias(id_col), F.col("idx").alias(idx_col))
 

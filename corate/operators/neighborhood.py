@@ -189,39 +189,26 @@ class _Encoded:
         return df.join(neighbors, "v")
 
 
-# Largest request-history side (rows of request x the user's other businesses)
-# that the user-based model broadcasts; beyond it both sides are shuffled.
-BROADCAST_HISTORY_ROWS = 2_000_000
-
-
-def _similarities(
-    scaled: DataFrame, requests: DataFrame, max_overlap: int, broadcast_rows: int | None = None
-) -> DataFrame:
+def _similarities(scaled: DataFrame, requests: DataFrame, max_overlap: int) -> DataFrame:
     """s(v) on dense numbers: u, b (the request), v (the rater) and similarity.
 
     The contributions (request, rater v, shared business j) come from joining
-    the request histories q(u, b, j) with the co-rater rows p(b, j, v).  p is
-    partitioned by v; when q is small enough (its row count is measured
-    first) it is broadcast, so the contributions are summed per (u, b, v) in
-    the partitions that produce them and never shuffled.  Otherwise both sides
-    are shuffled on (b, j) and the sums on (u, b, v).
+    the request histories q(u, b, j) with the co-rater rows p(b, j, v).  q is
+    stored first, so Spark knows its size and chooses the join.  If it
+    broadcasts q, the contributions are summed in the partitions that produce
+    them.
 
     The overlap cap changes only groups sharing more than ``max_overlap``
     businesses, which needs two users who each rated more than that many;
     only those groups are summed again over their first businesses.
     """
-    spark = scaled.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     req = requests.select("u", "b")
     degree = scaled.groupBy("u").agg(F.count("*").alias("_deg"))
-    q_rows = req.join(degree, "u").select(F.sum("_deg")).first()[0] or 0
-    limit = BROADCAST_HISTORY_ROWS if broadcast_rows is None else broadcast_rows
-    side = F.broadcast if q_rows <= limit else (lambda df: df)
     hist = scaled.select("u", F.col("b").alias("j"), F.col("dev").alias("dev_u"))
-    q = req.join(hist, "u").where(F.col("j") != F.col("b"))
+    q = materialize(req.join(hist, "u").where(F.col("j") != F.col("b")), "request-histories")
     on_i = scaled.join(req.select("b").distinct(), "b", "left_semi").select(F.col("u").alias("v"), "b")
     on_j = scaled.select(F.col("u").alias("v"), F.col("b").alias("j"), F.col("dev").alias("dev_v"))
-    p = on_i.repartition(n, "v").join(on_j.repartition(n, "v"), "v").where(F.col("j") != F.col("b"))
+    p = on_i.join(on_j, "v").where(F.col("j") != F.col("b"))
     keys = ["u", "b", "v"]
 
     def sums(df: DataFrame, *extra: F.Column) -> DataFrame:
@@ -232,14 +219,14 @@ def _similarities(
             *extra,
         )
 
-    full = materialize(sums(p.join(side(q), ["b", "j"]), F.count("*").alias("n_shared")), "user-pair-sums")
+    full = materialize(sums(p.join(q, ["b", "j"]), F.count("*").alias("n_shared")), "user-pair-sums")
     over = full.where(F.col("n_shared") > max_overlap).select(*keys)
     heavy = degree.where(F.col("_deg") > max_overlap).select("u")
     q_heavy = q.join(heavy, "u", "left_semi")
     p_heavy = p.join(heavy.select(F.col("u").alias("v")), "v", "left_semi")
     first_shared = Window.partitionBy(*keys).orderBy("j")
     capped = (
-        p_heavy.join(side(q_heavy), ["b", "j"])
+        p_heavy.join(q_heavy, ["b", "j"])
         .join(over, keys, "left_semi")
         .withColumn("_rn", F.row_number().over(first_shared))
         .where(F.col("_rn") <= max_overlap)

@@ -114,14 +114,6 @@ def request_pairs(test: DataFrame) -> DataFrame:
     return test.groupBy(*PAIR).agg(F.count("*").alias("n"))
 
 
-def union_ratings(*frames: DataFrame) -> DataFrame:
-    """Bag union of rating frames with the same columns; duplicates stay."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
 def distinct_id_counts(train: DataFrame, test: DataFrame) -> DataFrame:
     """Distinct users and businesses in the training set, the test set and both.
 

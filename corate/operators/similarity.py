@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.functions.columns import cosine
@@ -80,9 +80,11 @@ def corated_pair_sums(ratings: DataFrame, max_overlap: int | None = 4000) -> Dat
 
 def item_cosine_similarity(ratings: DataFrame, max_overlap: int | None = 4000) -> DataFrame:
     """Cosine of raw ratings over shared raters, capped at 1, for every pair a < b."""
-    sums = corated_pair_sums(ratings, max_overlap)
-    sim = F.least(cosine(F.col("dot"), F.col("norm1"), F.col("norm2")), F.lit(1.0))
-    return sums.select(B1, B2, sim.alias("similarity"), "n_common")
+    return corated_pair_sums(ratings, max_overlap).select(B1, B2, _similarity(), "n_common")
+
+
+def _similarity() -> Column:
+    return F.least(cosine(F.col("dot"), F.col("norm1"), F.col("norm2")), F.lit(1.0)).alias("similarity")
 
 
 def both_directions(pairs: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -93,10 +95,18 @@ def both_directions(pairs: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def business_top_similar(ratings: DataFrame, k: int = 10, min_common: int = 3, max_overlap: int = 4000) -> DataFrame:
-    """For each business, its ``k`` most similar others by cosine among pairs with ``min_common`` shared raters."""
-    sims = item_cosine_similarity(ratings, max_overlap).where(F.col("n_common") >= min_common)
-    both = both_directions(sims, ["similarity", "n_common"])
-    order = Window.partitionBy("business_id").orderBy(F.col("similarity").desc(), F.col("other_business_id"))
+    """For each business, its ``k`` most similar others by cosine among pairs with ``min_common`` shared raters.
+
+    Pairs rank by the squared cosine.  Its sums are exact for whole and half
+    stars, so equal cosines are equal numbers and rank by the other ID.
+    """
+    sums = corated_pair_sums(ratings, max_overlap).where(F.col("n_common") >= min_common)
+    norms = F.col("norm1") * F.col("norm2")
+    sims = sums.select(
+        B1, B2, "n_common", _similarity(), F.coalesce(F.try_divide(F.col("dot") * F.abs("dot"), norms), F.lit(0.0)).alias("key")
+    )
+    both = both_directions(sims, ["similarity", "n_common", "key"])
+    order = Window.partitionBy("business_id").orderBy(F.col("key").desc(), F.col("other_business_id"))
     return (
         both.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
@@ -128,31 +138,14 @@ def business_corater_counts(ratings: DataFrame) -> DataFrame:
     )
 
 
-# Largest self-join (sum over users of their business count squared) that exact
-# Jaccard runs directly; beyond it, prefix filtering keeps the join small.
-FULL_JOIN_PAIR_ROWS = 20_000_000
+# Filters on products of the threshold allow for rounding, so that they never
+# drop a pair that the final comparison keeps.
+_SLACK = 1 - 1e-12
 
 
-def jaccard_similar_businesses(
-    ratings: DataFrame, threshold: float = 0.5, full_join_rows: int = FULL_JOIN_PAIR_ROWS
-) -> DataFrame:
+def jaccard_similar_businesses(ratings: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Exact Jaccard similarity of rater sets for every pair a < b with J >= threshold.
 
-    The size of the plain self-join is measured first (one aggregation): when
-    it is small the pairs are counted directly, otherwise prefix filtering
-    avoids the quadratic cost of very active users.  Both give the same rows.
-    """
-    members = ratings.select("business_id", "user_id").distinct()
-    activity = members.groupBy("user_id").agg(F.count("*").alias("_n"))
-    pair_rows = activity.select(F.sum(F.col("_n") * F.col("_n"))).first()[0] or 0
-    if pair_rows <= full_join_rows:
-        return jaccard_similar_businesses_by_full_join(ratings, threshold)
-    return jaccard_similar_businesses_by_prefix(ratings, threshold)
-
-
-def jaccard_similar_businesses_by_prefix(ratings: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Exact Jaccard pairs at or above ``threshold`` through prefix filtering.
-
     Prefix filtering (Bayardo, Ma and Srikant, 2007): order every rater set
     by a global order that puts rare raters first; two sets with J >= t share
     a rater among the first ``|S| - ceil(t |S|) + 1`` of each.  Only those
@@ -160,50 +153,18 @@ def jaccard_similar_businesses_by_prefix(ratings: DataFrame, threshold: float =
     last in the order, rarely enter the join that would otherwise be
     quadratic in their activity.  Candidates are then verified exactly.
     """
-    t = float(threshold)
+    t = F.lit(float(threshold) * _SLACK)
     members = ratings.select("business_id", "user_id").distinct()
     sizes = members.groupBy("business_id").agg(F.count("*").alias("size"))
     freq = members.groupBy("user_id").agg(F.count("*").alias("freq"))
     ordered = number_within_groups(members.join(freq, "user_id"), ["business_id"], ["freq", "user_id"], "pos")
-    prefix_len = F.col("size") - F.ceil(F.lit(t) * F.col("size")) + 1
+    prefix_len = F.col("size") - F.ceil(t * F.col("size")) + 1
     prefixes = ordered.join(sizes, "business_id").where(F.col("pos") <= prefix_len)
     x = prefixes.select("user_id", F.col("business_id").alias(B1), F.col("size").alias("size_1"))
     y = prefixes.select("user_id", F.col("business_id").alias(B2), F.col("size").alias("size_2"))
-    candidates = (
-        x.join(y, "user_id")
-        .where(
-            (F.col(B1) < F.col(B2))
-            & (F.col("size_1") >= F.lit(t) * F.col("size_2"))
-            & (F.col("size_2") >= F.lit(t) * F.col("size_1"))
-        )
-        .select(B1, B2)
-        .distinct()
-    )
-    verified = exact_jaccard_for_pairs(ratings, candidates)
-    return verified.where(F.col("similarity") >= F.lit(t))
-
-
-def jaccard_similar_businesses_by_full_join(ratings: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The same pairs from the full self-join of rater sets (cost: sum of squared user activity).
-
-    J >= t implies that the smaller set holds at least t times the larger, so
-    pair rows failing that are dropped before they are shuffled and counted.
-    """
-    sets = rater_sets(ratings)
-    x = sets.select("user_id", F.col("business_id").alias(B1), F.col("size").alias("size_1"))
-    y = sets.select("user_id", F.col("business_id").alias(B2), F.col("size").alias("size_2"))
-    t = F.lit(float(threshold))
-    co = x.join(y, "user_id").where(
-        (F.col(B1) < F.col(B2)) & (F.col("size_1") >= t * F.col("size_2")) & (F.col("size_2") >= t * F.col("size_1"))
-    )
-    counted = co.groupBy(B1, B2, "size_1", "size_2").agg(F.count("*").alias("n_common"))
-    return _jaccard_rows(counted, threshold)
-
-
-def _jaccard_rows(counted: DataFrame, threshold: float) -> DataFrame:
-    union = F.col("size_1") + F.col("size_2") - F.col("n_common")
-    sim = F.col("n_common") / union
-    return counted.where(sim >= F.lit(float(threshold))).select(B1, B2, sim.alias("similarity"))
+    similar_size = (F.col("size_1") >= t * F.col("size_2")) & (F.col("size_2") >= t * F.col("size_1"))
+    candidates = x.join(y, "user_id").where((F.col(B1) < F.col(B2)) & similar_size).select(B1, B2).distinct()
+    return exact_jaccard_for_pairs(ratings, candidates).where(F.col("similarity") >= F.lit(float(threshold)))
 
 
 def exact_jaccard_for_pairs(ratings: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct raters per business.
+def approx_distinct_raters(ratings: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of the distinct raters per business.
 
-    ``rsd`` is the relative standard deviation; at 0.005 small rater sets are
-    counted almost exactly and large ones stay well within 5%.
+    The sketch counts small rater sets exactly and errs by about 0.8% on large
+    ones at the default of 2^14 buckets.
     """
-    return ratings.groupBy("business_id").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_raters"))
+    sketch = F.hll_sketch_agg("user_id", log2_buckets)
+    return ratings.groupBy("business_id").agg(F.hll_sketch_estimate(sketch).alias("n_raters"))
 
 
 def approx_median_rating(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -284,8 +284,9 @@ def als_rank_sweep(spark, tables_dir):
 
 
 def als_top10_recommendations(spark, tables_dir):
-    train, test, index, model = _fitted(spark, tables_dir)
-    return fz.top_unrated(model, index, train, k=10)
+    _, _, index, model = _fitted(spark, tables_dir)
+    # A business counts as rated even if its rating is missing and so isn't trained on.
+    return fz.top_unrated(model, index, tb.train_ratings(spark, tables_dir), k=10)
 
 
 def model_comparison_job(spark, tables_dir):

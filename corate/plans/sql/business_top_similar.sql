@@ -14,13 +14,15 @@ sim AS (
            CASE WHEN sum(r1 * r2) FILTER (WHERE rn <= 4000) = 0 THEN 0.0
                 ELSE least(sum(r1 * r2) FILTER (WHERE rn <= 4000)
                            / sqrt(sum(r1 * r1) FILTER (WHERE rn <= 4000) * sum(r2 * r2) FILTER (WHERE rn <= 4000)), 1.0) END AS s,
-           count(*) AS n_common
+           count(*) AS n_common,
+           pow(sum(r1 * r2) FILTER (WHERE rn <= 4000), 2)
+               / (sum(r1 * r1) FILTER (WHERE rn <= 4000) * sum(r2 * r2) FILTER (WHERE rn <= 4000)) AS squared
     FROM co GROUP BY b1, b2
 ),
 both_ AS (
-    SELECT b1 AS business_id, b2 AS other, s, n_common FROM sim WHERE n_common >= 3
-    UNION ALL SELECT b2, b1, s, n_common FROM sim WHERE n_common >= 3
+    SELECT b1 AS business_id, b2 AS other, s, n_common, squared FROM sim WHERE n_common >= 3
+    UNION ALL SELECT b2, b1, s, n_common, squared FROM sim WHERE n_common >= 3
 ),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY s DESC, other) AS rank FROM both_)
+ranked AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY squared DESC, other) AS rank FROM both_)
 SELECT business_id, CAST(rank AS INTEGER) AS rank, other AS similar_business_id, s AS similarity, n_common
 FROM ranked WHERE rank <= 10

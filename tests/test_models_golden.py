@@ -125,35 +125,33 @@ def test_overlap_cap_keeps_smallest_ids(spark):
         assert row.similarity == pytest.approx(want, abs=1e-12)
 
 
-def test_prefix_filtered_jaccard_equals_full_join(spark):
+def test_jaccard_finds_every_pair_at_any_threshold(spark):
     import random
 
     # Made-up rater sets: look-alike businesses share most raters; a few users rate almost everything.
     rnd = random.Random(5)
-    rows = []
+    sets = {"whole": set(range(1000, 1100)), "part": set(range(1000, 1055))}  # a similarity of exactly 0.55
     for b in range(60):
         base = rnd.sample(range(200), rnd.randint(1, 25))
-        rows += [(f"u{u:03d}", f"b{b:02d}") for u in base]
+        sets[f"b{b:02d}"] = {*base, 999}
         if b % 3 == 0:
-            twin = [u for u in base if rnd.random() < 0.8] + rnd.sample(range(200), 2)
-            rows += [(f"u{u:03d}", f"t{b:02d}") for u in twin]
-    rows += [("heavy", f"b{b:02d}") for b in range(60)]
-    df = spark.createDataFrame(rows, "user_id string, business_id string").withColumn("rating", F.lit(3.0))
-    for t in (0.5, 0.3, 0.8):
-        fast = sorted(tuple(r) for r in sm.jaccard_similar_businesses_by_prefix(df, t).collect())
-        full = sorted(tuple(r) for r in sm.jaccard_similar_businesses_by_full_join(df, t).collect())
-        assert fast == full
-        assert fast
-
-
-def test_user_based_without_broadcast(frames, monkeypatch):
-    # Above the broadcast bound both join sides are shuffled; the answers must not change.
-    monkeypatch.setattr(nb, "BROADCAST_HISTORY_ROWS", 0)
-    train, test = frames
-    got = as_dict(nb.predict_user_based(train, request_pairs(test), k=2, max_overlap=1))
-    assert got[("u1", "d")] == (6.0, "ok")
-    assert got[("u3", "c")] == (2.0, "ok")
-    assert as_dict(nb.predict_user_based(train, request_pairs(test)))[("u1", "d")] == (5.378334, "ok")
+            sets[f"t{b:02d}"] = {*(u for u in base if rnd.random() < 0.8), *rnd.sample(range(200), 2)}
+    rows = [(f"u{u}", b, 3.0) for b, users in sets.items() for u in users]
+    df = spark.createDataFrame(rows, "user_id string, business_id string, rating double")
+    for t in (0.3, 0.5, 0.55, 0.7):
+        found = {(a, b): s for a, b, s in sm.jaccard_similar_businesses(df, t).collect()}
+        pairs = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a < b}
+        assert found == {pair: s for pair, s in pairs.items() if s >= t}
+
+
+def test_equal_cosines_rank_by_id(spark):
+    # Both pairs have the same cosine, but computed from these sums it differs in the last bit.
+    lower = list(zip((1, 1, 1), (2, 5, 5)))
+    higher = list(zip((1, 1, 1), (1, 1, 2)))
+    rows = [(f"{name}{i}", b, float(r)) for name, pairs in (("b", lower), ("c", higher)) for i, (x, y) in enumerate(pairs) for b, r in (("a", x), (name, y))]
+    df = spark.createDataFrame(rows, "user_id string, business_id string, rating double")
+    top = [r.similar_business_id for r in sm.business_top_similar(df).where("business_id = 'a'").orderBy("rank").collect()]
+    assert top == ["b", "c"]
 
 
 def test_empty_test_set(spark, frames):
