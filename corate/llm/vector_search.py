@@ -51,13 +51,14 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     trees = placed.join(F.broadcast(n_trees), "router").select(  # at most ROUTERS rows
         "id", "vector", (F.col("router") + ROUTERS * F.pmod(F.xxhash64("id"), "n_trees")).alias("tree")
     )
-    tree_numbers = n_trees.select(F.explode(F.transform(F.sequence(F.lit(0), F.col("n_trees") - 1), lambda i: F.col("router") + ROUTERS * i)).alias("tree"))
+    # One range of numbers for each router.
+    ranges = [F.sequence(F.lit(r.router), F.lit(r.router + ROUTERS * (r.n_trees - 1)), F.lit(ROUTERS)) for r in n_trees.collect()]
+    tree_numbers = F.concat(F.array().cast("array<long>"), *(numbers.cast("array<long>") for numbers in ranges))
     n_blocks = max(1, -(-asked.count() // QUERY_ROWS))
     block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("query_block")
     # Each row goes once to every block of queries, and each query once to every tree.
     members = trees.withColumn("query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
-    all_trees = tree_numbers.agg(F.collect_list("tree").alias("trees"))
-    searches = asked.join(F.broadcast(all_trees)).select("id", "vector", F.explode("trees").alias("tree"), block)
+    searches = asked.select("id", "vector", F.explode(tree_numbers).alias("tree"), block)
     work = members.withColumn("is_query", F.lit(False)).unionByName(searches.withColumn("is_query", F.lit(True)))
     unit = ["tree", "query_block"]
     best = (
