@@ -208,7 +208,8 @@ def _similarities(scaled: DataFrame, requests: DataFrame, max_overlap: int) -> D
     q = materialize(req.join(hist, "u").where(F.col("j") != F.col("b")), "request-histories")
     on_i = scaled.join(req.select("b").distinct(), "b", "left_semi").select(F.col("u").alias("v"), "b")
     on_j = scaled.select(F.col("u").alias("v"), F.col("b").alias("j"), F.col("dev").alias("dev_v"))
-    p = on_i.join(on_j, "v").where(F.col("j") != F.col("b"))
+    # A shuffle on v keeps all sums of a rater together, so that the contributions needn't move again.
+    p = on_i.join(on_j.hint("merge"), "v").where(F.col("j") != F.col("b"))
     keys = ["u", "b", "v"]
 
     def sums(df: DataFrame, *extra: F.Column) -> DataFrame:
