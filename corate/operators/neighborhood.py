@@ -42,7 +42,7 @@ from corate.functions.columns import cosine, rank_key
 from corate.operators.indexing import id_index, number_within_groups
 from corate.operators.ratings import PAIR
 from corate.session import materialize
-from corate.operators.similarity import B1, B2, item_cosine_similarity
+from corate.operators.similarity import B1, B2, item_cosine_similarity, split_by_user
 
 STATUS_COLUMNS = ["user_id", "business_id", "prediction", "status"]
 
@@ -103,7 +103,8 @@ def item_neighbor_weights(
         "user_id", F.col("business_id").alias("neighbor_business_id"), F.col("rating").alias("neighbor_rating")
     )
     cand = requests.select(*PAIR).join(history, "user_id").where(F.col("neighbor_business_id") != F.col("business_id"))
-    sims = item_cosine_similarity(ratings, max_overlap).select(B1, B2, "similarity")
+    requested = requests.select("business_id").distinct()
+    sims = item_cosine_similarity(ratings, max_overlap, requested).select(B1, B2, "similarity")
     lo = F.least("business_id", "neighbor_business_id")
     hi = F.greatest("business_id", "neighbor_business_id")
     cand = cand.withColumn(B1, lo).withColumn(B2, hi).join(sims, [B1, B2], "left").drop(B1, B2)
@@ -123,6 +124,31 @@ def item_neighbor_weights(
     return cand.withColumn("in_k", in_k)
 
 
+def item_similarity_shards(ratings: DataFrame, requests: DataFrame, max_overlap: int = 4000) -> DataFrame:
+    """Similarity of each business pair that the warm requests need, and how many of them need it.
+
+    A request (u, i) needs i with every other business that u rated.  Pairs
+    without a shared rater have similarity 0.
+    """
+    ratings = _stored(ratings)
+    warm = requests.select(*PAIR).join(ratings.select("business_id").distinct(), "business_id", "left_semi")
+    history = ratings.select("user_id", F.col("business_id").alias("_other"))
+    needed = (
+        warm.join(history, "user_id")
+        .where(F.col("_other") != F.col("business_id"))
+        .groupBy(F.least("business_id", "_other").alias(B1), F.greatest("business_id", "_other").alias(B2))
+        .agg(F.count("*").alias("n_requests"))
+    )
+    sims = item_cosine_similarity(ratings, max_overlap, warm.select("business_id").distinct())
+    return needed.join(sims, [B1, B2], "left").select(
+        B1,
+        B2,
+        F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
+        F.coalesce("n_common", F.lit(0)).cast("bigint").alias("n_common"),
+        "n_requests",
+    )
+
+
 def _stored(ratings: DataFrame) -> DataFrame:
     """The training ratings written once: every branch of a model reads them."""
     return materialize(ratings.select(*PAIR, "rating"), "model-ratings")
@@ -199,35 +225,35 @@ def _similarities(scaled: DataFrame, requests: DataFrame, max_overlap: int) -> D
     them.
 
     The overlap cap changes only groups sharing more than ``max_overlap``
-    businesses, which needs two users who each rated more than that many;
-    only those groups are summed again over their first businesses.
+    businesses; only those groups are summed again, over their first businesses.
     """
     req = requests.select("u", "b")
-    degree = scaled.groupBy("u").agg(F.count("*").alias("_deg"))
     hist = scaled.select("u", F.col("b").alias("j"), F.col("dev").alias("dev_u"))
     q = materialize(req.join(hist, "u").where(F.col("j") != F.col("b")), "request-histories")
     on_i = scaled.join(req.select("b").distinct(), "b", "left_semi").select(F.col("u").alias("v"), "b")
     on_j = scaled.select(F.col("u").alias("v"), F.col("b").alias("j"), F.col("dev").alias("dev_v"))
-    # A shuffle on v keeps all sums of a rater together, so that the contributions needn't move again.
-    p = on_i.join(on_j.hint("merge"), "v").where(F.col("j") != F.col("b"))
     keys = ["u", "b", "v"]
 
+    def corated(on_i: DataFrame) -> DataFrame:
+        left, right = split_by_user(on_i, on_j, "v", "b")
+        return left.join(right.hint("merge"), ["v", "block"]).where(F.col("j") != F.col("b"))
+
     def sums(df: DataFrame, *extra: F.Column) -> DataFrame:
-        return df.groupBy(*keys).agg(
+        # A group lies in one block.  Grouping by it too lets the sums stay where
+        # the join's shuffle put the rows, so that the contributions needn't move again.
+        return df.groupBy(*keys, "block").agg(
             F.sum(F.col("dev_u") * F.col("dev_v")).alias("dot"),
             F.sum(F.col("dev_u") * F.col("dev_u")).alias("norm_u"),
             F.sum(F.col("dev_v") * F.col("dev_v")).alias("norm_v"),
             *extra,
-        )
+        ).drop("block")
 
-    full = materialize(sums(p.join(q, ["b", "j"]), F.count("*").alias("n_shared")), "user-pair-sums")
+    full = materialize(sums(corated(on_i).join(q, ["b", "j"]), F.count("*").alias("n_shared")), "user-pair-sums")
     over = full.where(F.col("n_shared") > max_overlap).select(*keys)
-    heavy = degree.where(F.col("_deg") > max_overlap).select("u")
-    q_heavy = q.join(heavy, "u", "left_semi")
-    p_heavy = p.join(heavy.select(F.col("u").alias("v")), "v", "left_semi")
     first_shared = Window.partitionBy(*keys).orderBy("j")
     capped = (
-        p_heavy.join(q_heavy, ["b", "j"])
+        corated(on_i.join(over, ["v", "b"], "left_semi"))
+        .join(q.join(over, ["u", "b"], "left_semi"), ["b", "j"])
         .join(over, keys, "left_semi")
         .withColumn("_rn", F.row_number().over(first_shared))
         .where(F.col("_rn") <= max_overlap)

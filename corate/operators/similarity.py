@@ -34,10 +34,46 @@ def keep_smallest(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: i
     return stage.withColumn("_rn", F.row_number().over(final)).where(F.col("_rn") <= k).drop("_rn")
 
 
-def _sides(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_user(left: DataFrame, right: DataFrame, user: str, item: str, block_rows: int = 64) -> tuple[DataFrame, DataFrame]:
+    """Two tables to be joined on ``user``, each with a column ``block`` to be joined on as well.
+
+    A user with n ratings makes n * n pairs, which one task would have to
+    produce.  So each user's left rows are dealt by ``item`` to blocks of about
+    ``block_rows`` rows, and the right rows are repeated for every block.  The
+    rule is the same for all users; most have a single block.
+    """
+    blocks = left.groupBy(user).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    left = left.join(blocks, user).withColumn("block", F.pmod(F.xxhash64(item), "_blocks"))
+    right = right.join(blocks, user).withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)))
+    # The join makes far more rows than it reads.  A given number of partitions
+    # keeps Spark from merging them because their input is small.
+    n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tuple(side.drop("_blocks").repartition(n, user, "block") for side in (left, right))
+
+
+def _corated(ratings: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """The ratings r1 and r2 that each shared rater gave two businesses a < b.
+
+    With ``among``, distinct business IDs, only pairs holding one of them are made.
+    """
     x = ratings.select("user_id", F.col("business_id").alias(B1), F.col("rating").alias("r1"))
     y = ratings.select("user_id", F.col("business_id").alias(B2), F.col("rating").alias("r2"))
-    return x, y
+    in_order = F.col(B1) < F.col(B2)
+    if among is None:
+        x, y = split_by_user(x, y, "user_id", B1)
+        return x.join(y, ["user_id", "block"]).where(in_order)
+    x = x.join(among.select(F.col("business_id").alias(B1)), B1, "left_semi")
+    y = y.join(among.select(F.col("business_id").alias(B2), F.lit(True).alias("_also_left")), B2, "left")
+    x, y = split_by_user(x, y, "user_id", B1)
+    # A pair with both its businesses on the left would come twice.
+    pairs = x.join(y, ["user_id", "block"]).where((F.col(B1) != F.col(B2)) & (in_order | F.col("_also_left").isNull()))
+    return pairs.select(
+        "user_id",
+        F.least(B1, B2).alias(B1),
+        F.greatest(B1, B2).alias(B2),
+        F.when(in_order, F.col("r1")).otherwise(F.col("r2")).alias("r1"),
+        F.when(in_order, F.col("r2")).otherwise(F.col("r1")).alias("r2"),
+    )
 
 
 def _pair_sums(co: DataFrame) -> DataFrame:
@@ -49,22 +85,22 @@ def _pair_sums(co: DataFrame) -> DataFrame:
     )
 
 
-def corated_pair_sums(ratings: DataFrame, max_overlap: int | None = 4000) -> DataFrame:
+def corated_pair_sums(
+    ratings: DataFrame, max_overlap: int | None = 4000, among: DataFrame | None = None
+) -> DataFrame:
     """For every two businesses a < b with a shared rater: ``n_common`` and the rating sums.
 
     ``dot``, ``norm1`` and ``norm2`` cover only the ``max_overlap`` shared raters
     with the smallest user_id; ``n_common`` counts all of them.  Only two
     businesses that each have more than ``max_overlap`` raters can exceed the
-    cap, so only their ratings enter the capped recomputation.
+    cap, so only their ratings enter the capped recomputation.  ``among`` keeps
+    only pairs that hold one of its (distinct) business IDs.
     """
-    x, y = _sides(ratings)
-    full = _pair_sums(x.join(y, "user_id").where(F.col(B1) < F.col(B2)))
+    full = _pair_sums(_corated(ratings, among))
     if max_overlap is None:
         return full
     big = ratings.groupBy("business_id").count().where(F.col("count") > max_overlap).select("business_id")
-    xb = x.join(big.withColumnRenamed("business_id", B1), B1, "left_semi")
-    yb = y.join(big.withColumnRenamed("business_id", B2), B2, "left_semi")
-    co_big = xb.join(yb, "user_id").where(F.col(B1) < F.col(B2))
+    co_big = _corated(ratings.join(big, "business_id", "left_semi"), among)
     capped = _pair_sums(keep_smallest(co_big, [B1, B2], ["user_id"], max_overlap)).select(
         B1, B2, F.col("dot").alias("c_dot"), F.col("norm1").alias("c_norm1"), F.col("norm2").alias("c_norm2")
     )
@@ -78,9 +114,14 @@ def corated_pair_sums(ratings: DataFrame, max_overlap: int | None = 4000) -> Dat
     )
 
 
-def item_cosine_similarity(ratings: DataFrame, max_overlap: int | None = 4000) -> DataFrame:
-    """Cosine of raw ratings over shared raters, capped at 1, for every pair a < b."""
-    return corated_pair_sums(ratings, max_overlap).select(B1, B2, _similarity(), "n_common")
+def item_cosine_similarity(
+    ratings: DataFrame, max_overlap: int | None = 4000, among: DataFrame | None = None
+) -> DataFrame:
+    """Cosine of raw ratings over shared raters, capped at 1, for every pair a < b.
+
+    ``among`` keeps only pairs that hold one of its (distinct) business IDs.
+    """
+    return corated_pair_sums(ratings, max_overlap, among).select(B1, B2, _similarity(), "n_common")
 
 
 def _similarity() -> Column:
@@ -132,7 +173,8 @@ def business_corater_counts(ratings: DataFrame) -> DataFrame:
     sets = rater_sets(ratings)
     x = sets.select("user_id", F.col("business_id").alias(B1), F.col("size").alias("size_1"))
     y = sets.select("user_id", F.col("business_id").alias(B2), F.col("size").alias("size_2"))
-    co = x.join(y, "user_id").where(F.col(B1) < F.col(B2))
+    x, y = split_by_user(x, y, "user_id", B1)
+    co = x.join(y, ["user_id", "block"]).where(F.col(B1) < F.col(B2))
     return co.groupBy(B1, B2, "size_1", "size_2").agg(F.count("*").alias("n_common")).select(
         B1, B2, "n_common", "size_1", "size_2"
     )
@@ -163,7 +205,8 @@ def jaccard_similar_businesses(ratings: DataFrame, threshold: float = 0.5) -> Da
     x = prefixes.select("user_id", F.col("business_id").alias(B1), F.col("size").alias("size_1"))
     y = prefixes.select("user_id", F.col("business_id").alias(B2), F.col("size").alias("size_2"))
     similar_size = (F.col("size_1") >= t * F.col("size_2")) & (F.col("size_2") >= t * F.col("size_1"))
-    candidates = x.join(y, "user_id").where((F.col(B1) < F.col(B2)) & similar_size).select(B1, B2).distinct()
+    x, y = split_by_user(x, y, "user_id", B1)
+    candidates = x.join(y, ["user_id", "block"]).where((F.col(B1) < F.col(B2)) & similar_size).select(B1, B2).distinct()
     return exact_jaccard_for_pairs(ratings, candidates).where(F.col("similarity") >= F.lit(float(threshold)))
 
 

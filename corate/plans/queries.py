@@ -177,6 +177,11 @@ def item_neighbors_for_requests(spark, tables_dir):
     return nb.item_neighbors_for_requests(_train(spark, tables_dir), _requests(spark, tables_dir))
 
 
+def item_similarity_shards(spark, tables_dir):
+    """The business pairs that item-based predictions of the test pairs need, and how often."""
+    return nb.item_similarity_shards(_train(spark, tables_dir), _requests(spark, tables_dir))
+
+
 def item_based_rmse(spark, tables_dir):
     return ev.model_rmse(tb.test_ratings(spark, tables_dir), predict_item_based(spark, tables_dir))
 

@@ -162,3 +162,36 @@ def test_empty_test_set(spark, frames):
         assert preds.count() == 0
         row = ev.model_rmse(empty, preds).first()
         assert row.rmse is None and row.n == 0
+
+
+def test_item_pairs_with_one_user_who_rated_everything(spark):
+    import math
+
+    rated = {f"u{i}": {f"b{j:03d}": 1.0 + (i + j) % 5 for j in range(0, 150, i + 1)} for i in range(6)}
+    rows = [(u, b, r) for u, ratings in rated.items() for b, r in ratings.items()]
+    train = spark.createDataFrame(rows, "user_id string, business_id string, rating double")
+    raters = {}
+    for u, b, r in rows:
+        raters.setdefault(b, {})[u] = r
+    want = {}
+    for a in raters:
+        for b in raters:
+            shared = sorted(set(raters[a]) & set(raters[b]))
+            if a < b and shared:
+                x, y = ([raters[i][u] for u in shared[:2]] for i in (a, b))
+                cosine = sum(p * q for p, q in zip(x, y)) / math.sqrt(sum(p * p for p in x) * sum(q * q for q in y))
+                want[a, b] = (round(min(cosine, 1.0), 9), len(shared))
+
+    def found(among=None):
+        pairs = sm.item_cosine_similarity(train, max_overlap=2, among=among).collect()
+        by_pair = {(r.business_id_1, r.business_id_2): (round(r.similarity, 9), r.n_common) for r in pairs}
+        assert len(by_pair) == len(pairs)
+        return by_pair
+
+    assert max(n for _, n in want.values()) > 2
+    assert found() == want
+    wanted = {"b001", "b020", "b149", "absent"}
+    among = spark.createDataFrame([(b,) for b in wanted], "business_id string")
+    assert found(among) == {pair: v for pair, v in want.items() if wanted & set(pair)}
+    counts = sm.business_corater_counts(train).collect()
+    assert {(r.business_id_1, r.business_id_2): r.n_common for r in counts} == {pair: n for pair, (_, n) in want.items()}
