@@ -100,6 +100,12 @@ def test_jobs_from_files_write_csv(spark):
     header = open([os.path.join(f"{root}/out", f) for f in os.listdir(f"{root}/out") if f.endswith(".csv")][0]).readline()
     assert header.strip() == "user_id,business_id,prediction"
     assert [r.reason for r in spark.read.parquet(f"{root}/bad").collect()] == ["too_few_fields"]
+    by_users = jobs.run_from_files(spark, f"{root}/in", f"{root}/by-users", f"{root}/bad-by-users", "user_based")
+    assert sorted((r.user_id, r.business_id, round(r.prediction, 6)) for r in by_users.output.collect()) == [
+        ("u1", "d", 5.378334), ("u1", "d", 5.378334), ("u3", "c", 2.93527)
+    ]
+    squares = [(5.378334 - 4) ** 2] * 2 + [(2.93527 - 2) ** 2]
+    assert by_users.rmse == pytest.approx((sum(squares) / 3) ** 0.5, abs=1e-5)
     pairs = jobs.run_from_files(spark, f"{root}/in", f"{root}/pairs", f"{root}/bad2", "jaccard")
     assert pairs.n == 6
     back = sorted(tuple(r) for r in sinks.read_similar_pairs(spark, f"{root}/pairs").collect())
