@@ -19,7 +19,6 @@ from corate.llm.source_mix import document_key, mixed_sources, word_count
 from corate.llm.url_rules import first_matching_rule, host_and_path, site_patterns
 from corate.llm.vector_search import top_products
 from corate.llm.vectors import is_finite
-from corate.session import materialize
 
 #: Site rules as host and path, each with its verdict; the longest that fits a URL wins.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -77,7 +76,7 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which sources have weights 1, 2 and 3 in turn."""
     documents = table(spark, tables_dir, "documents")
     sized = documents.select("doc_id", "source", word_count("text").alias("size"), document_key("doc_id", "text").alias("key"))
-    return mixed_sources(materialize(sized, "sizes")).select("doc_id", "size", "source_size", "target", "taken")
+    return mixed_sources(sized).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

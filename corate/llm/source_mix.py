@@ -3,9 +3,10 @@
 A source that should give more words than it has is taken whole as often as it
 fits; these copies are certain.  The rest is a sample of its documents.  Each
 document gets a random number u and is ranked by u's odds divided by its odds of
-inclusion, and the first documents in this order are taken until the words of
-the source are reached.  A document with higher inclusion odds comes earlier,
-while the sample's size stays fixed.
+inclusion.  In this order every document is taken that still fits into the words
+wanted of the source; one that is too long is left out, and shorter ones after it
+fill the gap.  A document with higher inclusion odds comes earlier, while the
+sample's size stays fixed.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from corate.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Cells of the ranking whose words are added up before single documents are looked at.
+#: Cells of a ranking whose words are added up before single documents are looked at.
 CELLS = 4096
 
 
@@ -57,53 +58,31 @@ def source_targets(rows: DataFrame, weights: Sequence[float] = (1, 2, 3), most_c
 def mixed_sources(rows: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copies: int = 3) -> DataFrame:
     """Adds ``source_size``, ``target``, ``copies`` and ``taken`` to the rows.
 
-    ``rows`` is read several times.  It has the columns ``source`` (null is a
-    source of its own), ``size`` (words, at least 0), ``key`` (see
-    :func:`document_key`) and may have ``preference``, a positive factor of the
-    inclusion odds.  ``copies`` says how often the mix takes a document and
-    ``taken`` how many words that makes.  What a source gives differs from its
-    target by a part of one document.  Documents without words are never taken,
-    rows with equal keys and sizes are taken alike, and reruns agree.
+    ``rows`` has the columns ``source`` (null is a source of its own), ``size``
+    (words, at least 0), ``key`` (see :func:`document_key`) and may have
+    ``preference``, a positive factor of the inclusion odds.  Other columns are
+    kept.  ``copies`` says how often the mix takes a document and ``taken`` how many
+    words that makes.  What a source gives misses its target by less than the size of
+    any document that the sample leaves out.  Documents without words are never
+    taken, and reruns agree but for the choice among rows with equal keys.
     """
-    targets = source_targets(rows, weights, most_copies)
+    preference = F.col("preference") if "preference" in rows.columns else F.lit(1.0)
+    u = (F.shiftrightunsigned("key", 11) + 0.5) / float(1 << 53)
+    odds = u / (1 - u) / preference  # the source's own odds are the same for all its documents and don't change their order
+    place = F.struct((odds / (1 + odds)).alias("rank"), F.monotonically_increasing_id().alias("row"))
+    placed = materialize(rows.withColumn("place", place), "places")
+
+    targets = source_targets(placed, weights, most_copies)
     whole = F.floor(F.try_divide("target", "source_size"))
     plan = materialize(
         targets.where("source_size > 0").withColumn("whole", whole).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")),
         "targets",
     )
-    preference = F.col("preference") if "preference" in rows.columns else F.lit(1.0)
-    share = F.col("rest") / F.col("source_size")
-    u = (F.shiftrightunsigned("key", 11) + 0.5) / float(1 << 53)
-    odds = F.try_divide(u / (1 - u) * (1 - share), share * preference)
-    rank = (odds / (1 + odds)).alias("rank")  # in the order of the odds, between 0 and 1
-    sampled = _by_source(rows.where("size > 0"), plan.where("rest > 0")).select("source", "size", "rest", rank)
-
-    # The cell of the ranking in which the source's words are reached, then the last document that fits.
-    cell = F.floor(F.col("rank") * CELLS).alias("cell")
-    by_rank = Window.partitionBy("source").orderBy("cell")
-    cells = sampled.groupBy("source", "rest", cell).agg(F.sum("size").alias("words")).withColumn("until", F.sum("words").over(by_rank))
-    edge = materialize(
-        cells.where("until > rest").groupBy("source").agg(F.min(F.struct("cell", (F.col("until") - F.col("words")).alias("before"))).alias("edge")).select("source", "edge.*"),
-        "edges",
-    )
-    inside = _by_source(sampled.withColumn("own", cell), edge).where("own = cell")
-    until = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
-    fits = inside.withColumn("until", until).where("until <= rest").groupBy("source").agg(F.max("rank").alias("last"), F.max("until").alias("until"))
-    cut = materialize(
-        _by_source(edge, fits).select("source", F.coalesce("last", F.col("cell") / CELLS).alias("last"), F.coalesce("until", "before").alias("until")), "cuts"
-    )
-    # One more document fills the gap, if one of about its size is left.
-    gap = F.col("rest") - F.col("until")
-    miss = F.abs(F.col("size") - gap)
-    filler = (
-        _by_source(sampled, cut).where((F.col("rank") > F.col("last")) & (miss < gap))
-        .groupBy("source").agg(F.min(F.struct(miss, "rank")).getField("rank").alias("filler"))
-    )
-    final = materialize(_by_source(_by_source(plan, cut), filler), "mix")
-    chosen = F.coalesce((F.col("rest") > 0) & ((F.col("rank") <= F.col("last")) | F.col("last").isNull() | (F.col("rank") == F.col("filler"))), F.lit(False))
+    final = materialize(_by_source(plan, _sample_steps(placed.where("size > 0").select("source", "size", "place"), plan)), "mix")
+    chosen = F.coalesce(F.exists("steps", lambda s: _is_taken(F.col("size"), F.col("place"), s)), F.lit(False))
     copies = F.when(F.col("size") > 0, F.col("whole") + chosen.cast("long")).otherwise(0)
     return (
-        _by_source(rows, final).withColumn("rank", rank)
+        _by_source(placed, final)
         .withColumn("copies", copies.cast("long"))
         .withColumn("taken", F.col("copies") * F.col("size"))
         .withColumns({"source_size": F.coalesce("source_size", F.lit(0)), "target": F.coalesce("target", F.lit(0.0))})
@@ -111,7 +90,54 @@ def mixed_sources(rows: DataFrame, weights: Sequence[float] = (1, 2, 3), most_co
     )
 
 
-def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+def _sample_steps(placed: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per source the ``steps`` in which its ranking is gone through, for :func:`_is_taken`.
+
+    A step has a ``limit`` of half the gap at most.  Documents up to this size all
+    fit until the gap is below the limit; a longer one may fit once.  The step ends with the
+    document after which either has happened, so each step at least halves
+    the gap, or brings it below the longest document.
+    """
+    longest = placed.groupBy("source").agg(F.max("size").alias("longest"))
+    start = F.struct(F.lit(-1.0).alias("rank"), F.lit(0).cast("long").alias("row"))
+    state = materialize(_by_source(plan.where("rest > 0").select("source", F.col("rest").alias("gap"), start.alias("after")), longest), "gaps")
+    cell = F.floor(F.col("place.rank") * CELLS)
+    by_cell, of_source = Window.partitionBy("source").orderBy("cell"), Window.partitionBy("source")
+    in_cell = Window.partitionBy("source", "cell").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    short = F.col("size") <= F.col("limit")
+    words = F.when(short, F.col("size")).otherwise(0)
+    steps = None
+    while True:
+        state = state.withColumn("limit", F.least(F.col("gap") / 2, "longest"))
+        fitting = _by_source(placed, state).where((F.col("place") > F.col("after")) & (F.col("size") <= F.col("gap"))).withColumn("cell", cell)
+
+        # The cells in which the step may end, up to the first in which it surely does.
+        cells = fitting.groupBy("source", "gap", "limit", "cell").agg(F.sum(words).alias("words"), F.min(F.when(~short, F.col("size"))).alias("long"))
+        cells = cells.withColumn("left", F.col("gap") - F.sum("words").over(by_cell))
+        ends = lambda left: F.coalesce((F.col("left") < F.col("limit")) | (F.col("long") <= left), F.lit(False))
+        cells = cells.withColumn("last", F.min(F.when(ends(F.col("left")), F.col("cell"))).over(of_source))
+        possible = ends(F.col("left") + F.col("words")) & F.coalesce(F.col("cell") <= F.col("last"), F.lit(True))
+        edges = materialize(cells.where(possible).select("source", F.col("cell").alias("edge"), (F.col("left") + F.col("words")).alias("before")), "edges")
+
+        inside = _by_source(fitting, edges, F.col("cell") == F.col("edge")).where("edge is not null")
+        left = inside.withColumn("left", F.col("before") - F.sum(words).over(in_cell))
+        last = left.where(F.when(short, F.col("left") < F.col("limit")).otherwise(F.col("size") <= F.col("left")))
+        end = F.min(F.struct("place", (F.col("left") - F.col("size") + words).alias("left")))
+        step = materialize(_by_source(state, last.groupBy("source").agg(end.alias("end"))), "steps")
+        steps = step if steps is None else steps.unionByName(step)
+        state = step.where("end.left >= 1").select("source", F.col("end.left").alias("gap"), F.col("end.place").alias("after"), "longest")
+        if state.isEmpty():
+            return steps.groupBy("source").agg(F.collect_list(F.struct("after", "limit", F.col("end.place").alias("until"))).alias("steps"))
+
+
+def _is_taken(size: Column, place: Column, step: Column) -> Column:
+    """Whether a step takes a document: its last one, and before that all up to its limit."""
+    before = (place > step["after"]) & F.coalesce(place < step["until"], F.lit(True))
+    return (before & (size <= step["limit"])) | F.coalesce(place == step["until"], F.lit(False))
+
+
+def _by_source(rows: DataFrame, sources: DataFrame, also: Column | None = None) -> DataFrame:
     """Rows with what is known of their source, if anything; null matches null."""
     other = sources.withColumnRenamed("source", "same_source")
-    return rows.join(other, rows["source"].eqNullSafe(other["same_source"]), "left").drop("same_source")
+    same = rows["source"].eqNullSafe(other["same_source"])
+    return rows.join(other, same if also is None else same & also, "left").drop("same_source")

@@ -88,6 +88,24 @@ def test_mix_comes_near_its_targets(spark):
     assert all(targets[s] <= 3 * sizes[s] + 1e-6 and abs(taken[s] - targets[s]) <= 30 for s in sizes)
 
 
+def test_mix_fills_the_gap_after_a_long_document(spark):
+    rnd = random.Random(6)
+    sizes = {"long": [60_000] + [100] * 1000, "mixed": [int(1.01 ** rnd.randint(0, 1000)) for _ in range(2000)], None: [7, 5, 5, 3, 1, 1, 1000]}
+    rows = spark.createDataFrame([(s, n) for s, own in sizes.items() for n in own], "source string, size long")
+    keyed = rows.coalesce(1).withColumn("key", document_key("source", F.monotonically_increasing_id()))
+    result = mixed_sources(keyed, weights=(1, 2, 1.5)).collect()
+    assert len(result) == sum(map(len, sizes.values()))
+    for source, own in sizes.items():
+        ranked = sorted((r for r in result if r.source == source), key=lambda r: r.key % (1 << 64))
+        whole, gap = divmod(ranked[0].target, sum(own))
+        for r in ranked:
+            fits = r.size <= gap
+            gap -= fits * r.size
+            assert r.copies == whole + fits
+        if source == "long":
+            assert gap < 100
+
+
 def test_repeated_lines_stay_in_the_first_document(spark):
     rnd = random.Random(3)
     pool = [f"A line of text number {i}" for i in range(15)] + ["short", "", "  \x0b", "É with a capital letter", "é with a capital letter"]
