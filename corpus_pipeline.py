@@ -28,17 +28,21 @@ def drop_repeated_lines(spark: SparkSession, documents: DataFrame, tables_dir: s
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    copies = near_duplicate_groups(documents).where("not kept").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """One document of each group of near duplicates: the one with the smallest ID."""
+    # IDs may be missing or repeat, so rows get numbers of their own.
+    numbered = materialize(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")
+    groups = near_duplicate_groups(numbered, "row", "document.text").select("row", "component_id")
+    members = materialize(groups.join(numbered.select("row", "document.doc_id"), "row"), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).getField("row")
+    copies = members.join(members.groupBy("component_id").agg(first.alias("row")), "row", "left_anti").select("row")
+    return numbered.join(materialize(copies, "copies"), "row", "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    sized = documents.select("doc_id", "source", word_count("text").alias("size"), document_key("doc_id", "text").alias("key"))
-    copies = mixed_sources(materialize(sized, "sizes")).where("copies > 0").select("doc_id", "copies")
-    repeated = copies.select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
-    return documents.join(repeated, "doc_id").select(documents.columns)
+    sized = documents.select(F.struct("*").alias("document"), "source", word_count("text").alias("size"), document_key("doc_id", "text").alias("key"))
+    taken = mixed_sources(sized).where("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("document.*")
 
 
 def encode(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
