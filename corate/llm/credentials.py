@@ -17,7 +17,11 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 #: How far apart, in code points, the starts of two parts of one credential may lie.
 SCOPE = 300
 
+#: Names may follow an underscore, as in DB_USER.
+_START = r"(?<![A-Za-z0-9])"
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+_USERINFO = r"""[^\x20\t\r\n"'<>/?#@:]"""
+_PASSWORD = r"""[^\x20\t\r\n"'<>/?#@]"""
 
 
 class Kind(NamedTuple):
@@ -34,9 +38,12 @@ KINDS = [
     Kind("assign", "secret", True, rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)", value_length=6),
     Kind("access", "identifier", True, r"AKIA[A-Z0-9]{16,}", holds="AKIA"),
     Kind("hex", "secret", True, r"[0-9a-f]{24,}"),
-    Kind("short_secret", "secret", False, rf"(?i)\b(pwd|pass|passphrase|pin|credentials?|private_?key){_ASSIGNED}([^\x20\t\r\n\"',;]+)"),
-    Kind("identifier", "identifier", False, rf"(?i)\b(user|user_?name|user_?id|login|account|client_?id|access_?key_?id){_ASSIGNED}([A-Za-z0-9@._-]+)"),
+    Kind("short_secret", "secret", False, rf"(?i){_START}(pwd|pass|passphrase|pin|credentials?|private_?key){_ASSIGNED}([^\x20\t\r\n\"',;]+)"),
+    Kind("identifier", "identifier", False, rf"(?i){_START}(user|user_?name|user_?id|login|account|client_?id|access_?key_?id){_ASSIGNED}([A-Za-z0-9@._-]+)"),
     Kind("endpoint", "endpoint", False, r"\b[a-z][a-z0-9+]{1,20}://[^\x20\t\r\n\"'<>]+", holds="://"),
+    # scheme://user:password@host
+    Kind("url_user", "identifier", False, rf"(?<=://){_USERINFO}++(?=:{_PASSWORD}++@)", holds="://"),
+    Kind("url_password", "secret", False, rf"(?<=://){_USERINFO}*+:{_PASSWORD}++(?=@)", holds="://"),
 ]
 
 

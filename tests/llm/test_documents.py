@@ -71,6 +71,20 @@ def test_weak_secrets_need_their_other_parts(spark):
     assert found == {0: [], 1: [], 2: ["identifier", "short_secret"], 3: [], 4: [], 5: ["identifier", "short_secret", "endpoint"]}
 
 
+def test_weak_secrets_in_prefixed_settings_and_urls(spark):
+    # Invented credentials.
+    texts = ["DB_USER=admin\nDB_PASS=hunter2", "SMTP_LOGIN=bob MYSQL_PWD=x1", "superuser=admin bypass=x1", "postgres://app:s3cret@db/x", "redis://:s3cret@db", "http://a.example:80/b@c"]
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.spans] for r in credential_spans(documents(spark, texts)).collect()}
+    assert found == {
+        0: [("identifier", "USER=admin"), ("short_secret", "PASS=hunter2")],
+        1: [("identifier", "LOGIN=bob"), ("short_secret", "PWD=x1")],
+        2: [],
+        3: [("endpoint", texts[3]), ("url_user", "app"), ("url_password", "app:s3cret")],
+        4: [("url_password", ":s3cret")],
+        5: [],
+    }
+
+
 def test_mix_comes_near_its_targets(spark):
     rnd = random.Random(2)
     sources = [rnd.choice(["a"] * 6 + ["b", "c", None]) for _ in range(900)]
