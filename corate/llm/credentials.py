@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-#: How far apart, in code points, the starts of two parts of one credential may lie.
+#: How many code points may lie between the end of one part of a credential and the start of the next.
 SCOPE = 300
 
 #: Names may follow an underscore, as in DB_USER.
@@ -92,10 +92,18 @@ def _linked(spans: DataFrame) -> DataFrame:
     """Spans that count, by the parts in their scope; a document without any keeps a row with a null span."""
     number = F.col("kind_number") + 1
     of_kind = lambda values: F.element_at(F.array(*map(F.lit, values)), number)
-    scope = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
     part = of_kind([k.part for k in KINDS])
-    near = {p: F.coalesce(F.max((F.col("part") == p) & F.col("valid")).over(scope), F.lit(False)) for p in ("identifier", "secret", "endpoint")}
-    parts = spans.withColumn("part", part).withColumns({f"near_{p}": c for p, c in near.items()})
+    # Of the spans that start no later, the one that ends last is the nearest; of the others, the one that starts first.
+    earlier = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+
+    def near(name: str) -> Column:
+        own = (F.col("part") == name) & F.col("valid")
+        before = F.max(F.when(own, F.col("end"))).over(earlier) >= F.col("start") - SCOPE
+        after = F.min(F.when(own, F.col("start"))).over(later) <= F.col("end") + SCOPE
+        return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
+
+    parts = spans.withColumn("part", part).withColumns({f"near_{p}": near(p) for p in ("identifier", "secret", "endpoint")})
     complete = (
         F.when(F.col("part") == "secret", F.col("near_identifier") | F.col("near_endpoint"))
         .when(F.col("part") == "identifier", F.col("near_secret"))

@@ -85,6 +85,15 @@ def test_weak_secrets_in_prefixed_settings_and_urls(spark):
     }
 
 
+def test_weak_secrets_beside_long_values(spark):
+    # Invented credentials.
+    texts = ["private_key=" + "Zm9v" * 400 + "\nclient_id=app", "client_id=app\nprivate_key=" + "Zm9v" * 400 + "\nuser=bob", "token=" + "Zm9v" * 200 + " user=bob"]
+    texts += [f"pwd=x1{' ' * n}user=bob" for n in (300, 301)] + [f"user=bob{' ' * n}pwd=x1" for n in (300, 301)]
+    found = {r.doc_id: [s.kind for s in r.spans] for r in credential_spans(documents(spark, texts)).collect()}
+    pair = ["short_secret", "identifier"]
+    assert found == {0: pair, 1: ["identifier", *pair], 2: ["assign", "identifier"], 3: pair, 4: [], 5: pair[::-1], 6: []}
+
+
 def test_mix_comes_near_its_targets(spark):
     rnd = random.Random(2)
     sources = [rnd.choice(["a"] * 6 + ["b", "c", None]) for _ in range(900)]
