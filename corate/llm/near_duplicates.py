@@ -14,6 +14,7 @@ link is taken from a signature.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +26,12 @@ from corate.llm.words import hashed_words, mix
 from corate.session import materialize
 
 SHINGLE_WORDS = 5
-TREES = 24
+LEAST_TREES = 24
 #: Prefix lengths at which a region is searched: the second one where the first gives a crowded region.
-#: Two documents of similarity 0.85 meet at the first with probability 1 - 1e-6, at the second with 0.9999.
 DEPTHS = (5, 7)
+#: The probability with which two documents just similar enough may miss each other if all their regions are crowded.
+#: It takes 24 trees at a similarity of 0.85 and 40 at 0.80; in other regions the probability is below 1e-5 and 1e-6.
+MISSED = 1e-4
 CROWDED = 50
 #: Documents of a family that are compared in one task at most, and twice that for two blocks.
 BLOCK_ROWS = 2048
@@ -62,10 +65,16 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         yield first, last, sums, np.searchsorted(document, np.arange(last - first + 1))
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def tree_count(percent: int) -> int:
+    """The trees needed to miss no more than ``MISSED`` at this similarity; they grow fast as it falls."""
+    shared = (percent / 100) ** DEPTHS[-1]
+    return LEAST_TREES if percent >= 100 else max(LEAST_TREES, math.ceil(math.log(MISSED) / math.log1p(-shared)))
+
+
+def _sketches(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
     """Per document: the size of its shingle set, a digest of the set, and its prefixes in every tree."""
     depth = DEPTHS[-1]
-    keys = mix(np.arange(1, 2 * TREES * depth + 1, dtype=np.uint64)).astype(np.uint32)
+    keys = mix(np.arange(1, 2 * trees * depth + 1, dtype=np.uint64)).astype(np.uint32)
     flips, factors = keys[::2], keys[1::2] | np.uint32(1)
     for batch in batches:
         for first, last, shingles, bounds in shingle_sets(batch.column("text")):
@@ -73,12 +82,12 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filled = np.flatnonzero(sizes)
             starts = bounds[filled]
             digests = np.zeros((2, last - first), np.uint64)
-            prefixes = np.zeros((len(DEPTHS), len(filled), TREES), np.uint64)
+            prefixes = np.zeros((len(DEPTHS), len(filled), trees), np.uint64)
             if len(filled):
                 digests[0, filled] = np.add.reduceat(shingles, starts)
                 digests[1, filled] = np.add.reduceat(mix(shingles), starts)
                 low = shingles.astype(np.uint32)
-                for tree in range(TREES):
+                for tree in range(trees):
                     prefix = np.full(len(filled), tree + 1, np.uint64)
                     for level in range(depth):
                         k = tree * depth + level
@@ -86,7 +95,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         if level + 1 in DEPTHS:
                             prefixes[DEPTHS.index(level + 1), :, tree] = prefix
             ends = np.zeros(last - first + 1, np.int32)
-            ends[1:] = np.cumsum(sizes > 0) * TREES
+            ends[1:] = np.cumsum(sizes > 0) * trees
             lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(p.ravel().view(np.int64))) for p in prefixes]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id")[first:last], pa.array(sizes.astype(np.int64)), *(pa.array(d.view(np.int64)) for d in digests), *lists],
@@ -139,7 +148,8 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     schema = "id long, n_shingles long, digest_a long, digest_b long, short array<long>, long array<long>"
-    sketches = materialize(texts.mapInArrow(_sketches, schema), "sketches")
+    trees = tree_count(percent)
+    sketches = materialize(texts.mapInArrow(lambda batches: _sketches(batches, trees), schema), "sketches")
     digest = ["digest_a", "digest_b"]
     filled = sketches.where("n_shingles > 0 and id is not null")
     classes = materialize(filled.groupBy(*digest).agg(F.min("id").alias("first_id")), "text-classes")

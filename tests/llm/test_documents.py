@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from corate.llm import bpe, quality
 from corate.llm.credentials import credential_spans
 from corate.llm.line_duplicates import without_repeated_lines
-from corate.llm.near_duplicates import near_duplicate_groups
+from corate.llm.near_duplicates import DEPTHS, near_duplicate_groups, tree_count
 from corate.llm.queries import vocabulary
 from corate.llm.shuffled_shards import shuffled_shards, write_shards
 from corate.llm.source_mix import document_key, mixed_sources, word_count
@@ -168,6 +168,11 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in result} == {i: (len(sets[i]), c, c == i) for i, c in enumerate(component)}
 
 
+def test_crowded_regions_have_trees_enough():
+    for percent in (70, 80, 85, 90, 99):
+        assert (1 - (percent / 100) ** DEPTHS[-1]) ** tree_count(percent) <= 1e-4
+
+
 def test_shards_hold_every_record_once(spark, tmp_path):
     texts = [None, ""] + [f"text {i}" for i in range(100)]
     shards = shuffled_shards(documents(spark, texts), ["doc_id"], F.coalesce(F.octet_length("text"), F.lit(0)) + 1, 8)
