@@ -15,7 +15,7 @@ from corate.llm.embedding_duplicates import linked_embeddings
 from corate.llm.line_duplicates import without_repeated_lines
 from corate.llm.near_duplicates import near_duplicate_groups
 from corate.llm.shuffled_shards import shuffled_shards
-from corate.llm.source_mix import document_key, mixed_sources, word_count
+from corate.llm.source_mix import document_key, length_preference, mixed_sources, word_count
 from corate.llm.url_rules import first_matching_rule, host_and_path, site_patterns
 from corate.llm.vector_search import top_products
 from corate.llm.vectors import is_finite
@@ -73,10 +73,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a mix takes in which sources have weights 1, 2 and 3 in turn."""
+    """How many words of each document a mix takes in which sources have weights 1, 2 and 3 in turn and long texts are likelier."""
     documents = table(spark, tables_dir, "documents")
     sized = documents.select("doc_id", "source", word_count("text").alias("size"), document_key("doc_id", "text").alias("key"))
-    return mixed_sources(sized).select("doc_id", "size", "source_size", "target", "taken")
+    return mixed_sources(sized.withColumn("preference", length_preference("size"))).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,6 +32,11 @@ def document_key(*columns: str, seed: int = 3) -> Column:
     return F.xxhash64(F.lit(seed), *columns)
 
 
+def length_preference(size: str) -> Column:
+    """Inclusion odds that grow with the square root of a document's words: long texts show more connected language."""
+    return F.sqrt(F.col(size) + 1)
+
+
 def source_targets(rows: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copies: int = 3) -> DataFrame:
     """Per source: its size in words and the words that the mix should take from it.
 

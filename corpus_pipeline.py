@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from corate.llm.line_duplicates import without_repeated_lines
 from corate.llm.near_duplicates import near_duplicate_groups
 from corate.llm.queries import quality_scorer, table, token_digests, vocabulary
-from corate.llm.source_mix import document_key, mixed_sources, word_count
+from corate.llm.source_mix import document_key, length_preference, mixed_sources, word_count
 from corate.session import materialize
 
 
@@ -39,9 +39,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, table
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them; long ones are likelier."""
     sized = documents.select(F.struct("*").alias("document"), "source", word_count("text").alias("size"), document_key("doc_id", "text").alias("key"))
-    taken = mixed_sources(sized).where("copies > 0")
+    taken = mixed_sources(sized.withColumn("preference", length_preference("size"))).where("copies > 0")
     return taken.select("document", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("document.*")
 
 

@@ -13,7 +13,7 @@ from corate.llm import bpe, quality
 from corate.llm.credentials import credential_spans
 from corate.llm.line_duplicates import without_repeated_lines
 from corate.llm.near_duplicates import DEPTHS, near_duplicate_groups, tree_count
-from corate.llm.queries import vocabulary
+from corate.llm.queries import mixed_documents, vocabulary
 from corate.llm.shuffled_shards import shuffled_shards, write_shards
 from corate.llm.source_mix import document_key, mixed_sources, word_count
 
@@ -129,6 +129,15 @@ def test_mix_fills_the_gap_after_a_long_document(spark):
             assert gap < 100
 
 
+def test_mix_takes_long_documents_more_often(spark, tmp_path):
+    # Source a gives half of its words, so without a preference half of either length would be taken.
+    texts = ["w " * (400 if i % 5 == 0 else 25) for i in range(2000)]
+    documents(spark, texts, sources=["a", "b"] * 1000).write.parquet(str(tmp_path / "documents.parquet"))
+    taken = Counter((r.size, r.taken > 0) for r in mixed_documents(spark, str(tmp_path)).where("target < source_size").collect())
+    share = {n: taken[n, True] / (taken[n, True] + taken[n, False]) for n in (25, 400)}
+    assert share[400] > share[25] + 0.2
+
+
 def test_repeated_lines_stay_in_the_first_document(spark):
     rnd = random.Random(3)
     pool = [f"A line of text number {i}" for i in range(15)] + ["short", "", "  \x0b", "É with a capital letter", "é with a capital letter"]
