@@ -23,7 +23,7 @@ from corate.llm.vectors import is_finite
 #: Site rules as host and path, each with its verdict; the longest that fits a URL wins.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Pages without text worth reading, blocked where no site rule fits.
-BLOCKED_PAGES = ["**/login**", "**/signup**", "**/cart**", "**/wp-admin/**", "**/search/**", "ads.*/**", "*.ads.*/**"]
+BLOCKED_PAGES = ["**/login**", "**/signup**", "**/cart**", "**/wp-admin/**", "**/search", "**/search/**", "ads.*/**", "*.ads.*/**"]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 
 from corate.llm.embedding_duplicates import linked_embeddings
 from corate.llm.groups import linked_roots
+from corate.llm.queries import judged_urls
 from corate.llm.url_rules import WildcardAutomaton, first_matching_rule, host_and_path
 from corate.llm.vector_search import top_products
 
@@ -57,3 +58,9 @@ def test_urls_are_split_and_matched(spark):
     rows = spark.createDataFrame([(u,) for u in urls], "url string").select(host.alias("h"), path.alias("p"), first_matching_rule(["**a", "h*"])("url").alias("m")).collect()
     assert [(r.h, r.p) for r in rows] == [("", "")] * 3 + [("www.É.example", "/A"), ("b:", "//c/d"), ("host", ""), ("h", "/" + "a" * 5000)]
     assert [r.m for r in rows] == [None, None, None, None, None, None, 0]
+
+
+def test_search_results_are_blocked(spark, tmp_path):
+    urls = ["https://site/search?q=x", "https://site/search", "https://site/a/search/x", "https://site/research", "https://site/searching?q=x"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert [r.verdict for r in judged_urls(spark, str(tmp_path)).orderBy("page_id").collect()] == ["block"] * 3 + ["allow"] * 2
