@@ -30,7 +30,7 @@ LEAST_TREES = 24
 #: Prefix lengths at which a region is searched: the second one where the first gives a crowded region.
 DEPTHS = (5, 7)
 #: The probability with which two documents just similar enough may miss each other if all their regions are crowded.
-#: It takes 24 trees at a similarity of 0.85 and 40 at 0.80; in other regions the probability is below 1e-5 and 1e-6.
+#: It takes 24 trees at a similarity of 0.85 and 40 at 0.80; in other regions the probability is below 1e-6 at either.
 MISSED = 1e-4
 CROWDED = 50
 #: Documents of a family that are compared in one task at most, and twice that for two blocks.

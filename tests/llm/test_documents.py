@@ -130,7 +130,7 @@ def test_mix_fills_the_gap_after_a_long_document(spark):
 
 
 def test_mix_takes_long_documents_more_often(spark, tmp_path):
-    # Source a gives half of its words, so without a preference half of either length would be taken.
+    # Source a gives two thirds of its words, so without a preference two thirds of either length would be taken.
     texts = ["w " * (400 if i % 5 == 0 else 25) for i in range(2000)]
     documents(spark, texts, sources=["a", "b"] * 1000).write.parquet(str(tmp_path / "documents.parquet"))
     taken = Counter((r.size, r.taken > 0) for r in mixed_documents(spark, str(tmp_path)).where("target < source_size").collect())
