@@ -9,9 +9,10 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from corate.llm import bpe, quality
+from corate.llm import bpe, quality, token_transducer
 from corate.llm.credentials import KINDS, credential_spans
 from corate.llm.embedding_duplicates import linked_embeddings
+from corate.llm.importance_sample import importance_sample
 from corate.llm.line_duplicates import without_repeated_lines
 from corate.llm.near_duplicates import near_duplicate_groups
 from corate.llm.shuffled_shards import shuffled_shards
@@ -40,15 +41,21 @@ def sha256(value: Column) -> Column:
     return F.sha2(value.cast("binary"), 256)
 
 
-def with_tokens(documents: DataFrame, definition: str) -> DataFrame:
+def token_ranks(folder: str | None = None) -> bytes:
+    """The ranks of a vocabulary for many languages in ``folder`` (default: $TOKENIZER_DIR)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
+def with_tokens(documents: DataFrame, definition: str | bytes, round_trip=bpe.round_trip) -> DataFrame:
     """Documents with the token IDs of their text (null: empty) and the text decoded from them."""
-    tokens = bpe.round_trip(definition)(F.coalesce("text", F.lit("")))
+    tokens = round_trip(definition)(F.coalesce("text", F.lit("")))
     return documents.withColumn("tokens", tokens).select(*documents.columns, "tokens.*")
 
 
-def token_digests(documents: DataFrame, definition: str) -> DataFrame:
+def token_digests(documents: DataFrame, definition: str | bytes, round_trip=bpe.round_trip) -> DataFrame:
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return with_tokens(documents.select("doc_id", "text"), definition).select(
+    return with_tokens(documents.select("doc_id", "text"), definition, round_trip).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), sha256(ids).alias("ids_sha256"), sha256(F.col("decoded")).alias("decoded_sha256")
     )
 
@@ -58,6 +65,11 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_digests(table(spark, tables_dir, "documents"), vocabulary())
 
 
+def multilingual_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same digests with a vocabulary for many languages, given by ranks."""
+    return token_digests(table(spark, tables_dir, "documents"), token_ranks(), token_transducer.round_trip)
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets per document: counts of the strong kinds, a digest of their spans, and all spans as text."""
     def of_kinds(kinds: list[str]) -> Column:
@@ -145,3 +157,8 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("rows").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark texts."""
+    return importance_sample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
