@@ -21,18 +21,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from corate.llm.words import plain_words
 from corate.operators.indexing import number_within_groups
 from corate.session import materialize
 
-#: Letters, digits and all signs beyond ASCII stay, with A to Z lower-cased; the rest separates words.
-_WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 #: Half the share of the documents that the first bracket should hold.
 BRACKET = 0.001
 
 
-def word_buckets(text: str, longest_run: int, n_buckets: int) -> tuple[int, np.ndarray]:
+def word_buckets(text: str | None, longest_run: int, n_buckets: int) -> tuple[int, np.ndarray]:
     """The number of words of a text, and the buckets of all its runs of up to ``longest_run`` words."""
-    words = text.encode().translate(_WORD_BYTES).split()
+    words = plain_words(text)
     hashes = runs = list(map(crc32, words))
     for length in range(1, longest_run):
         # The hash of a longer run goes on from that of the run without its last word.
@@ -48,7 +47,7 @@ def bucket_counts(texts: DataFrame, longest_run: int, n_buckets: int) -> np.ndar
         counts = np.zeros(n_buckets, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                counts += np.bincount(word_buckets(text.as_py() or "", longest_run, n_buckets)[1], minlength=n_buckets)
+                counts += np.bincount(word_buckets(text.as_py(), longest_run, n_buckets)[1], minlength=n_buckets)
         filled = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["bucket", "n"])
 
@@ -71,7 +70,7 @@ def _weights(gains: np.ndarray, longest_run: int):
         for texts in batches:
             rows = np.zeros((3, len(texts)), np.int64)
             for i, text in enumerate(texts):
-                rows[0, i], buckets = word_buckets(text.as_py() or "", longest_run, len(gains))
+                rows[0, i], buckets = word_buckets(text.as_py(), longest_run, len(gains))
                 rows[1, i] = len(buckets)
                 rows[2, i] = gains[buckets].sum() // max(1, len(buckets))
             yield pa.StructArray.from_arrays(list(map(pa.array, rows)), ["n_words", "n_features", "weight"])

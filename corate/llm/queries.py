@@ -13,6 +13,7 @@ from corate.llm import bpe, quality, token_transducer
 from corate.llm.credentials import KINDS, credential_spans
 from corate.llm.embedding_duplicates import linked_embeddings
 from corate.llm.importance_sample import importance_sample
+from corate.llm.lexical_search import top_documents
 from corate.llm.line_duplicates import without_repeated_lines
 from corate.llm.near_duplicates import near_duplicate_groups
 from corate.llm.shuffled_shards import shuffled_shards
@@ -162,3 +163,8 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A tenth of the documents, drawn so that their words resemble those of the benchmark texts."""
     return importance_sample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark text best, by their terms."""
+    return top_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), 10)

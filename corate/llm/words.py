@@ -11,6 +11,8 @@ import pyarrow as pa
 SPACE = b" \t\n\x0b\x0c\r"
 #: Texts hashed in one step hold about so many bytes, so that the work stays in the processor's cache.
 STEP_BYTES = 1 << 18
+#: Letters, digits and all bytes beyond ASCII stay, with A to Z lower-cased; the rest separates words.
+_PLAIN_WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -77,3 +79,8 @@ def hashed_words(texts: pa.Array, split_signs: bool = False) -> Iterator[tuple[i
             hashes = np.empty(0, np.uint64)
         yield first, last, hashes, np.searchsorted(starts, bounds)
         first = last
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """The words of a text between ASCII signs and white space, in UTF-8 with A to Z lower-cased."""
+    return (text or "").encode().translate(_PLAIN_WORDS).split()

@@ -39,7 +39,7 @@ def expected(documents, target, percent, least_words, longest_run, buckets=10_00
     return rows
 
 
-@pytest.mark.parametrize("percent, longest_run, bracket", [(10, 1, 0.001), (37, 2, 0.001), (100, 1, 0.2), (1, 3, 1e-9)])
+@pytest.mark.parametrize("percent, longest_run, bracket", [(10, 1, 0.001), (37, 2, 0.001), (100, 1, 0.2), (1, 3, 1e-5)])
 def test_same_as_plain_python(spark, monkeypatch, percent, longest_run, bracket):
     monkeypatch.setattr(module, "BRACKET", bracket)
     rows = [(i, f"Word{i % 7} common, x{i * i % 31}É {'more ' * (i % 5)}") for i in range(300)]
