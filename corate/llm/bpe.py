@@ -28,7 +28,7 @@ from tokenizers import pre_tokenizers
 #: other signs with at most one leading space, and runs of white space.
 WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: Words kept with their encoding in each Python worker, to encode frequent words once.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 LONGEST_CACHED = 64
 #: Texts whose tokens a worker holds at a time.
 STEP_ROWS = 500
@@ -83,7 +83,7 @@ class BytePairTokenizer:
             self.halves[ids[left + right]] = (*pair, rank)
         self.right_edge = lru_cache(None)(lambda token: self._edge(token, 1))
         self.left_edge = lru_cache(None)(lambda token: self._edge(token, 0))
-        self.compatible = lru_cache(1 << 18)(self._compatible)
+        self.compatible = lru_cache(1 << 17)(self._compatible)
         self.automaton = ahocorasick.Automaton()
         for token, i in ids.items():
             if token in added:

@@ -4,7 +4,7 @@ The hashes of all lines are range-partitioned and sorted by document and
 position within each hash.  One pass over a partition then sees the first
 document of every line before the others.  A very frequent line may fill
 several partitions; only the lines of the document at the start of such a partition need a
-look at where the one before it ended.  The result is a compressed bitmap per
+look at which document holds the line first in all of them.  The result is a compressed bitmap per
 document that marks the lines to keep, not text.
 """
 
@@ -16,8 +16,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from corate.session import materialize
@@ -55,31 +54,31 @@ def keep_bitmaps(documents: DataFrame, id_column: str = "doc_id", text_column: s
     placed = hashed.repartitionByRange(*_HASH, "id", "text_hash").sortWithinPartitions(*_HASH, *_LINE)
     found = materialize(placed.mapInArrow(_later_lines, _schema), "repeated-lines")
 
-    # One row for each partition: does it start with the line that the one before it ended with?
-    before = Window.orderBy("partition")
-    ends = found.where("state = 'end'").select("partition", "hash_a", "hash_b", "last_a", "last_b")
-    continued = ends.select(
-        "partition", ((F.lag("last_a").over(before) == F.col("hash_a")) & (F.lag("last_b").over(before) == F.col("hash_b"))).alias("continued")
-    ).where("continued")
-    dropped = found.where("state = 'repeated'").select(*_LINE).unionByName(
-        found.where("state = 'first'").join(continued, "partition", "left_semi").select(*_LINE)
-    )
+    # The lines at the ends of partitions, two rows for each partition, with the first document that holds them.
+    owners = found.where("state = 'end'").groupBy(*_HASH).agg(F.min("id").alias("owner"))
+    opening = found.where("state = 'first'").join(owners, _HASH).where(F.col("id") != F.col("owner"))
+    dropped = found.where("state = 'repeated'").select(*_LINE).unionByName(opening.select(*_LINE))
     return dropped.groupBy("id", "text_hash").agg(F.count("*").alias("n_dropped"), _bitmap(F.collect_list("line")).alias("kept_lines"))
 
 
-def without_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def without_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", counts: bool = True) -> DataFrame:
     """The documents with repeated lines removed from their text, see :func:`keep_bitmaps`.
 
-    Adds ``n_lines``, the number of lines before, and ``n_dropped``.  A null text
-    counts as one empty line and becomes an empty text.
+    A null text counts as one empty line and becomes an empty text.  With ``counts``,
+    adds ``n_lines``, the number of lines before, and ``n_dropped``, and replaces
+    columns of these names.
     """
-    bitmaps = keep_bitmaps(documents, id_column, text_column).withColumnsRenamed({"id": "_id", "text_hash": "_text_hash"})
-    own_id, own_hash = _identity(id_column, text_column)
-    text = F.coalesce(text_column, F.lit(""))
-    joined = documents.withColumns({"_id": own_id, "_text_hash": own_hash}).join(bitmaps, ["_id", "_text_hash"], "left")
+    if counts:
+        documents = documents.drop("n_lines", "n_dropped")
+    identified = documents.select(F.struct("*").alias("document"), *_identity(id_column, text_column))
+    joined = identified.join(keep_bitmaps(documents, id_column, text_column), ["id", "text_hash"], "left")
+    text = F.coalesce(F.col("document").getField(text_column), F.lit(""))
     kept = F.when(F.col("kept_lines").isNull(), text).otherwise(_filtered(text, F.col("kept_lines")))
+    columns = [kept.alias(c) if c == text_column else F.col("document").getField(c).alias(c) for c in documents.columns]
+    if not counts:
+        return joined.select(*columns)
     return joined.select(
-        *(kept.alias(c) if c == text_column else F.col(f"`{c}`") for c in documents.columns),
+        *columns,
         (F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
     )
@@ -90,16 +89,15 @@ def _identity(id_column: str, text_column: str) -> tuple[Column, Column]:
     return F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1)).alias("id"), F.xxhash64(text_column).alias("text_hash")
 
 
-_schema = "state string, partition int, hash_a long, hash_b long, last_a long, last_b long, id long, text_hash long, line int"
+_schema = "state string, hash_a long, hash_b long, id long, text_hash long, line int"
 
 
 def _later_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lines that are not in the first document of their hash, as far as this partition shows.
 
-    ``state`` is ``repeated`` for these, ``first`` for those of the document at the start of the
-    partition, and ``end`` for a last row with the partition's first and last hash.
+    ``state`` is ``repeated`` for these, and ``first`` for those of the document at the start of the
+    partition.  Two rows ``end`` have the partition's first and last hash with their first document in it.
     """
-    partition = TaskContext.get().partitionId()
     start = run = None  # the first line of the partition; hash and document at the start of the current hash
     for batch in batches:
         if not batch.num_rows:
@@ -118,15 +116,10 @@ def _later_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opening = (a == start[0]) & (b == start[1]) & (ids == start[2])
         for state, rows in (("repeated", ids != owner), ("first", opening)):
             if rows.any():
-                yield _states(state, partition, batch.filter(pa.array(rows)))
+                lines = batch.filter(pa.array(rows))
+                yield _record({"state": [state] * lines.num_rows} | {c: lines.column(c) for c in (*_HASH, *_LINE)}, lines.num_rows)
     if run:
-        ends = {"state": ["end"], "partition": [partition], "hash_a": [start[0]], "hash_b": [start[1]], "last_a": [run[0]], "last_b": [run[1]]}
-        yield _record(ends, 1)
-
-
-def _states(state: str, partition: int, lines: pa.RecordBatch) -> pa.RecordBatch:
-    n = lines.num_rows
-    return _record({"state": [state] * n, "partition": [partition] * n} | {c: lines.column(c) for c in _LINE}, n)
+        yield _record({"state": ["end", "end"]} | dict(zip((*_HASH, "id"), zip(start, run))), 2)
 
 
 def _record(columns: dict, n: int) -> pa.RecordBatch:

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from corate.llm.groups import block_units, connected_components, gathered, linked_roots, whole_units
+from corate.llm.memory import frees_memory
 from corate.llm.words import hashed_words, mix
 from corate.session import materialize
 
@@ -71,6 +72,7 @@ def tree_count(percent: int) -> int:
     return LEAST_TREES if percent >= 100 else max(LEAST_TREES, math.ceil(math.log(MISSED) / math.log1p(-shared)))
 
 
+@frees_memory
 def _sketches(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
     """Per document: the size of its shingle set, a digest of the set, and its prefixes in every tree."""
     depth = DEPTHS[-1]
@@ -103,6 +105,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.Reco
             )
 
 
+@frees_memory
 def _exact_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links each document to the first one reachable within its unit of work."""
     for table, starts in whole_units(batches, _UNIT):

@@ -7,12 +7,14 @@ score is a sparse dot product.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from corate.llm.memory import frees_memory
 from corate.llm.words import hashed_words, mix
 
 BITS = 18
@@ -43,14 +45,19 @@ def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         yield first, last, (mix(pairs[inside]) >> np.uint64(64 - BITS)).astype(np.int64), np.concatenate([[0], ends])
 
 
-def fitted_weights(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """Weights of all features and, at the end, of a constant, fitted on texts labelled 0 or 1."""
-    examples = []
-    for first, last, found, bounds in features(texts):
+def _examples(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Per text of a batch: its features, how often it has each, and its label."""
+    labels = batch.column("label").to_numpy()
+    for first, last, found, bounds in features(batch.column("text")):
         for i in range(last - first):
             used, counts = np.unique(found[bounds[i] : bounds[i + 1]], return_counts=True)
-            values = counts / np.sqrt(max(1, counts.sum()))
-            examples.append((np.append(used, 1 << BITS), np.append(values, 1.0), labels[first + i]))
+            yield used.astype(np.int32), counts.astype(np.int32), labels[first + i]
+
+
+def fitted_weights(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """Weights of all features and, at the end, of a constant, fitted on texts labelled 0 or 1."""
+    # The texts themselves are not kept, only their features.
+    examples = list(chain.from_iterable(map(_examples, batches)))
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
@@ -58,7 +65,8 @@ def fitted_weights(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
         return -shrunk / ((SMOOTHING + np.sqrt(n[at])) / RATE + L2)
 
     for _ in range(PASSES):
-        for used, values, label in examples:
+        for used, counts, label in examples:
+            used, values = np.append(used, 1 << BITS), np.append(counts / np.sqrt(max(1, counts.sum())), 1.0)
             w = weights(used)
             gradient = (_probability(w @ values) - label) * values
             squares = n[used] + gradient**2
@@ -82,11 +90,11 @@ def train(labelled: DataFrame) -> np.ndarray:
     share = min(1.0, TRAINING_ROWS / max(1, usable.select("id").count()))
     sample = usable.where(F.pmod(F.xxhash64(F.lit(7), "id"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
+    @frees_memory
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, schema=None) if (batches := list(batches)) else None
-        if table is not None and table.num_rows:
-            table = table.combine_chunks()
-            weights = fitted_weights(table["text"].combine_chunks(), table["label"].to_numpy())
+        filled = (batch for batch in batches if batch.num_rows)
+        if first := next(filled, None):
+            weights = fitted_weights(chain([first], filled))
             yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32)], pa.list_(pa.float32()))], ["weights"])
 
     ordered = sample.select("id", "text", F.col("label").cast("int").alias("label")).repartition(1).sortWithinPartitions(F.xxhash64("id"), "text")

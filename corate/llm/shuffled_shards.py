@@ -20,7 +20,7 @@ BUCKET_BYTES = 64 << 20
 
 
 def shuffled_shards(records: DataFrame, key_columns: list[str], size: Column, n_shards: int, seed: int = 10) -> DataFrame:
-    """All records with the columns ``shard`` (from 0) and ``slot``, their position in the shard.
+    """All records with the columns ``shard`` (from 0) and ``slot``, their position in the shard.  Columns of these names are replaced.
 
     The numbers of records in two shards differ by one at most.  ``size`` is a
     record's size in bytes.  Records are scattered by ``key_columns``, which
@@ -29,6 +29,7 @@ def shuffled_shards(records: DataFrame, key_columns: list[str], size: Column, n_
     equal keys may change places.  ``records`` is read three times, so it must give the
     same rows each time.
     """
+    records = records.drop("shard", "slot")
     total = records.agg(F.sum(size).alias("bytes")).first().bytes or 0
     n_buckets = max(1, -(-int(total) // BUCKET_BYTES))
     bucket = F.pmod(F.xxhash64(F.lit(seed), *key_columns), F.lit(n_buckets)).alias("_bucket")

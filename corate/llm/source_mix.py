@@ -66,11 +66,12 @@ def mixed_sources(rows: DataFrame, weights: Sequence[float] = (1, 2, 3), most_co
     ``rows`` has the columns ``source`` (null is a source of its own), ``size``
     (words, at least 0), ``key`` (see :func:`document_key`) and may have
     ``preference``, a positive factor of the inclusion odds.  Other columns are
-    kept.  ``copies`` says how often the mix takes a document and ``taken`` how many
+    kept, but for those with the names of added ones.  ``copies`` says how often the mix takes a document and ``taken`` how many
     words that makes.  What a source gives misses its target by less than the size of
     any document that the sample leaves out.  Documents without words are never
     taken, and reruns agree but for the choice among rows with equal keys.
     """
+    rows = rows.drop("source_size", "target", "copies", "taken")
     preference = F.col("preference") if "preference" in rows.columns else F.lit(1.0)
     u = (F.shiftrightunsigned("key", 11) + 0.5) / float(1 << 53)
     odds = u / (1 - u) / preference  # the source's own odds are the same for all its documents and don't change their order
