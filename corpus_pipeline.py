@@ -23,8 +23,7 @@ def keep_good_quality(spark: SparkSession, documents: DataFrame, tables_dir: str
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document holds."""
-    kept = without_repeated_lines(documents).drop("n_lines", "n_dropped")
-    return kept.withColumn("n_chars", F.char_length("text").cast("long"))
+    return without_repeated_lines(documents, counts=False).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
