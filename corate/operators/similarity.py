@@ -18,6 +18,8 @@ from corate.functions.columns import cosine
 from corate.operators.indexing import number_within_groups
 
 B1, B2 = "business_id_1", "business_id_2"
+#: The sums over shared raters that a pair's similarity follows from.
+PAIR_SUMS = ("n_common", "dot", "norm1", "norm2")
 
 
 def keep_smallest(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, buckets: int = 16) -> DataFrame:
@@ -97,8 +99,11 @@ def corated_pair_sums(
     only pairs that hold one of its (distinct) business IDs.
     """
     full = _pair_sums(_corated(ratings, among))
-    if max_overlap is None:
-        return full
+    return full if max_overlap is None else with_capped_sums(full, ratings, max_overlap, among)
+
+
+def with_capped_sums(full: DataFrame, ratings: DataFrame, max_overlap: int, among: DataFrame | None = None) -> DataFrame:
+    """Pair sums over all shared raters of ``ratings``, cut to the ``max_overlap`` with the smallest user_id."""
     big = ratings.groupBy("business_id").count().where(F.col("count") > max_overlap).select("business_id")
     co_big = _corated(ratings.join(big, "business_id", "left_semi"), among)
     capped = _pair_sums(keep_smallest(co_big, [B1, B2], ["user_id"], max_overlap)).select(
@@ -121,10 +126,11 @@ def item_cosine_similarity(
 
     ``among`` keeps only pairs that hold one of its (distinct) business IDs.
     """
-    return corated_pair_sums(ratings, max_overlap, among).select(B1, B2, _similarity(), "n_common")
+    return corated_pair_sums(ratings, max_overlap, among).select(B1, B2, similarity_of_sums(), "n_common")
 
 
-def _similarity() -> Column:
+def similarity_of_sums() -> Column:
+    """The cosine of a pair from its sums, capped at 1."""
     return F.least(cosine(F.col("dot"), F.col("norm1"), F.col("norm2")), F.lit(1.0)).alias("similarity")
 
 
@@ -144,7 +150,7 @@ def business_top_similar(ratings: DataFrame, k: int = 10, min_common: int = 3, m
     sums = corated_pair_sums(ratings, max_overlap).where(F.col("n_common") >= min_common)
     norms = F.col("norm1") * F.col("norm2")
     sims = sums.select(
-        B1, B2, "n_common", _similarity(), F.coalesce(F.try_divide(F.col("dot") * F.abs("dot"), norms), F.lit(0.0)).alias("key")
+        B1, B2, "n_common", similarity_of_sums(), F.coalesce(F.try_divide(F.col("dot") * F.abs("dot"), norms), F.lit(0.0)).alias("key")
     )
     both = both_directions(sims, ["similarity", "n_common", "key"])
     order = Window.partitionBy("business_id").orderBy(F.col("key").desc(), F.col("other_business_id"))

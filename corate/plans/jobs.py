@@ -24,6 +24,8 @@ from corate.operators import factorization as fz
 from corate.operators import indexing as ix
 from corate.operators import neighborhood as nb
 from corate.operators import similarity as sm
+from corate.operators.components import connected_components
+from corate.operators.ratings import dedupe_ratings, valid_ratings
 from corate.session import materialize, run_folder
 from corate.sources import lines as ln
 from corate.sources import sinks, tables as tb
@@ -137,6 +139,28 @@ def jaccard_pairs_job(spark, tables_dir):
     return _table_job(spark, tables_dir, "jaccard", jaccard_job)
 
 
+def merged_listings(ratings: DataFrame, links: DataFrame, groups_path: str) -> DataFrame:
+    """Ratings moved to one ID for each group of listings of the same business.
+
+    ``ratings`` has one row per pair with its ``seq``; ``links`` are pairs of listings.  The group of
+    every business is written to ``groups_path`` as business_id and group_id, the
+    smallest ID of the group.  Of a user's ratings of one group the last one stays.
+    """
+    groups = connected_components(links.select(sm.B1, sm.B2)).withColumnRenamed("id", "business_id")
+    businesses = ratings.select("business_id").distinct().join(groups, "business_id", "left")
+    businesses.select("business_id", F.coalesce("group_id", "business_id").alias("group_id")).write.mode("errorifexists").parquet(groups_path)
+    groups = ratings.sparkSession.read.parquet(groups_path)
+    last = ratings.join(groups, "business_id").groupBy("user_id", "group_id").agg(F.max(F.struct("seq", "rating")).alias("_last"))
+    return last.select("user_id", F.col("group_id").alias("business_id"), "_last.rating", "_last.seq")
+
+
+def merge_duplicate_listings_job(spark, tables_dir):
+    """Training ratings after businesses listed more than once got one ID; the map of IDs is stored as a table."""
+    train = tb.train_ratings(spark, tables_dir)
+    links = sm.jaccard_similar_businesses(valid_ratings(train))
+    return merged_listings(dedupe_ratings(train), links, f"{run_folder(spark, 'listings')}/groups")
+
+
 def ingest_rating_files(spark, tables_dir):
     """Load the raw rating lines into a typed ratings table, each file exactly once."""
     folder = run_folder(spark, "ingest-files")
