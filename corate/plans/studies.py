@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,13 +15,16 @@ from corate.functions.columns import utc_date
 from corate.operators import factorization as fz
 from corate.operators import indexing as ix
 from corate.operators import neighborhood as nb
+from corate.operators.evaluation import activity_bucket
+from corate.operators.new_users import new_user_factors
 from corate.operators.ranking import hit_rates, popular_places
-from corate.operators.ratings import PAIR, dedupe_ratings, request_pairs
+from corate.operators.ratings import PAIR, classify_requests, dedupe_ratings, request_pairs, valid_ratings
 from corate.operators.timelines import met_users, totals_before
-from corate.plans.queries import als_top10_recommendations
-from corate.session import materialize
+from corate.plans.queries import als_predictions, als_top10_recommendations
+from corate.session import materialize, run_folder
 from corate.sources import tables as tb
-from corate.streaming.events import first_copies, newest
+from corate.sources.sinks import write_predictions
+from corate.streaming.events import first_copies, merge_rating_events, newest
 from corate.streaming.history import STATE, timelines
 
 HOLDOUT_START = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -114,3 +118,53 @@ def coordinated_raters(spark, tables_dir):
     """Pairs of users who rated the same businesses within an hour of each other."""
     changes = first_copies(tb.rating_events(spark, tables_dir))
     return met_users(changes.where(F.col("op") == "upsert"))
+
+
+def model_error_report(spark, tables_dir):
+    """Errors of the three models by user activity and by what is known of the test pair, with all totals."""
+    train, test = dedupe_ratings(tb.train_ratings(spark, tables_dir)), tb.test_ratings(spark, tables_dir)
+    requests = request_pairs(test)
+    activity = train.groupBy("user_id").agg(F.count("*").alias("n_rated"))
+    pairs = classify_requests(train, requests.select(*PAIR)).join(activity, "user_id", "left")
+    pairs = pairs.withColumn("bucket", activity_bucket(F.coalesce("n_rated", F.lit(0))))
+    for name, predicted in (("user_based", nb.predict_user_based(train, requests)), ("item_based", nb.predict_item_based(train, requests))):
+        pairs = pairs.join(predicted.select(*PAIR, F.col("prediction").alias(name), (F.col("status") == "ok").alias(f"{name}_ok")), PAIR)
+    pairs = pairs.join(als_predictions(spark, tables_dir).select(*PAIR, F.col("prediction").alias("als")), PAIR, "left")
+
+    rows = test.select(*PAIR, "rating").join(pairs, PAIR)
+    rmse = lambda name: F.sqrt(F.avg((F.col("rating") - F.col(name)) ** 2)).alias(f"{name}_rmse")
+    figures = [F.count("*").alias("n")]
+    for name in ("user_based", "item_based"):
+        figures += [F.count_if(F.col(f"{name}_ok")).alias(f"{name}_ok"), rmse(name)]
+    # All combinations and totals in one pass; a total has nulls where it spans all values.
+    report = rows.cube("bucket", "class").agg(*figures, F.count("als").alias("als_n"), rmse("als"))
+    return report.withColumns({c: F.coalesce(c, F.lit("all")) for c in ("bucket", "class")})
+
+
+def save_model_with_new_users(spark, train: DataFrame, current: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
+    """Fit and save the factorisation model, then add users who are only in ``current`` from the saved one.
+
+    Returns kind ('business', 'user' or 'new_user'), id and features.  Beneath ``folder`` are the saved model,
+    the numbers of its IDs, and as CSV the predictions of new users' ``requests`` for known businesses.
+    """
+    index = materialize(ix.id_index(train), "model-ids")
+    fz.fit_als(materialize(ix.encode_ratings(train, index), "als-input")).write().save(f"{folder}/model")
+    index.write.parquet(f"{folder}/ids")
+
+    model = ALSModel.load(f"{folder}/model")
+    stored = fz.als_factors(model).join(spark.read.parquet(f"{folder}/ids"), ["kind", "idx"]).select("kind", "id", "features")
+    stored = materialize(stored, "model-factors")
+    businesses = stored.where("kind = 'business'").select(F.col("id").alias("business_id"), "features")
+    arrived = current.join(train.select("user_id").distinct(), "user_id", "left_anti")
+    new_users = materialize(new_user_factors(arrived, businesses), "new-users")
+
+    pairs = requests.join(new_users.withColumnRenamed("features", "own"), "user_id").join(businesses, "business_id")
+    write_predictions(pairs.select(*PAIR, fz.dot(F.col("own"), F.col("features")).alias("prediction")), f"{folder}/predictions")
+    return stored.unionByName(new_users.select(F.lit("new_user").alias("kind"), F.col("user_id").alias("id"), "features"))
+
+
+def als_new_users_job(spark, tables_dir):
+    """The saved model's factors, with those of users who began to rate after it was fitted."""
+    train = valid_ratings(tb.train_ratings(spark, tables_dir))
+    requests = request_pairs(tb.test_ratings(spark, tables_dir)).select(*PAIR)
+    return save_model_with_new_users(spark, train, merge_rating_events(spark, tables_dir), requests, run_folder(spark, "als-new-users"))
