@@ -11,14 +11,15 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corate.functions.columns import utc_date
+from corate.functions.columns import rank_key, utc_date
 from corate.operators import factorization as fz
 from corate.operators import indexing as ix
 from corate.operators import neighborhood as nb
-from corate.operators.evaluation import activity_bucket
+from corate.operators.evaluation import activity_bucket, model_rmse
 from corate.operators.new_users import new_user_factors
 from corate.operators.ranking import hit_rates, popular_places
-from corate.operators.ratings import PAIR, classify_requests, dedupe_ratings, request_pairs, valid_ratings
+from corate.operators.ratings import PAIR, classify_requests, dedupe_ratings, rating_stats, request_pairs, valid_ratings
+from corate.operators.similarity import B1, B2, both_directions, business_corater_counts
 from corate.operators.timelines import met_users, totals_before
 from corate.plans.queries import als_predictions, als_top10_recommendations
 from corate.session import materialize, run_folder
@@ -168,3 +169,54 @@ def als_new_users_job(spark, tables_dir):
     train = valid_ratings(tb.train_ratings(spark, tables_dir))
     requests = request_pairs(tb.test_ratings(spark, tables_dir)).select(*PAIR)
     return save_model_with_new_users(spark, train, merge_rating_events(spark, tables_dir), requests, run_folder(spark, "als-new-users"))
+
+
+def first_usable_prediction(train: DataFrame, requests: DataFrame) -> DataFrame:
+    """A prediction for every request from the first that has one: both neighbourhood models, then plain means.
+
+    ``source`` says which it was.
+    """
+    rows = requests.select(*PAIR)
+    for name, predicted in (("user_based", nb.predict_user_based(train, requests)), ("item_based", nb.predict_item_based(train, requests))):
+        rows = rows.join(predicted.where("status = 'ok'").select(*PAIR, F.col("prediction").alias(name)), PAIR, "left")
+    for name, key in (("business_mean", "business_id"), ("user_mean", "user_id")):
+        rows = rows.join(rating_stats(train, key).select(key, F.col("mean").alias(name)), key, "left")
+    rows = rows.crossJoin(F.broadcast(train.agg(F.avg("rating").alias("global_mean"))))  # one row
+    sources = ["user_based", "item_based", "business_mean", "user_mean"]
+    source = F.coalesce(*[F.when(F.col(c).isNotNull(), c) for c in sources], F.lit("global_mean"))
+    return rows.select(*PAIR, F.coalesce(*sources, "global_mean").alias("prediction"), source.alias("source"))
+
+
+def hybrid_prediction_job(spark, tables_dir):
+    """A usable prediction for every test pair, also written as CSV beside a table with the overall error."""
+    train, test = dedupe_ratings(tb.train_ratings(spark, tables_dir)), tb.test_ratings(spark, tables_dir)
+    folder = run_folder(spark, "hybrid")
+    predictions = materialize(first_usable_prediction(train, request_pairs(test)), "hybrid-rows")
+    write_predictions(predictions, f"{folder}/predictions")
+    model_rmse(test, predictions).write.parquet(f"{folder}/rmse")
+    return predictions
+
+
+def similar_unrated(ratings: DataFrame, rated: DataFrame, neighbors: int = 14, k: int = 10) -> DataFrame:
+    """For each user, the ``k`` businesses not in ``rated`` that share most raters with those they rated well.
+
+    Each rating adds itself times the Jaccard similarity of rater sets to the business's
+    ``neighbors`` most similar ones.  So a rating makes a fixed number of rows at most.
+    """
+    counts = business_corater_counts(ratings)
+    similar = counts.select(B1, B2, (F.col("n_common") / (F.col("size_1") + F.col("size_2") - F.col("n_common"))).alias("similarity"))
+    nearest = Window.partitionBy("business_id").orderBy(F.desc("similarity"), "other_business_id")
+    near = both_directions(similar, ["similarity"]).withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= neighbors)
+    scores = ratings.join(near, "business_id").groupBy("user_id", F.col("other_business_id").alias("business_id")).agg(
+        F.sum(F.col("similarity") * F.col("rating")).alias("score")
+    )
+    # Equal scores may differ in their last digits, as they are added up in any order.
+    best = Window.partitionBy("user_id").orderBy(rank_key(F.col("score"), 10).desc(), "business_id")
+    unrated = scores.join(rated.select(*PAIR), PAIR, "left_anti")
+    return unrated.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user_id", "rank", "business_id", "score")
+
+
+def item_based_recommendations_job(spark, tables_dir):
+    """A stored table of each user's ten best businesses by shared raters."""
+    train = tb.train_ratings(spark, tables_dir)
+    return materialize(similar_unrated(dedupe_ratings(train), train.select(*PAIR).distinct()), "recommendations")

@@ -39,27 +39,27 @@ HEADER_FIRST_FIELD = "user_id"
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_class``, ``reason``, ``user_id``, ``business_id`` and ``rating`` to raw lines."""
-    fields = F.split(F.col("line"), ",", -1)
-    n_fields = F.size(fields)
-    stars = strip_ascii_space(F.get(fields, 2))
-    rating = parse_finite_number(stars)
+    parts = F.split(F.col("line"), ",", -1)
+    n_fields = F.size(parts)
+    fields = {field.name: F.get(parts, i).cast(field.dataType) for i, field in enumerate(RATING_LINE_FIELDS)}
+    rating = parse_finite_number(strip_ascii_space(fields["stars"]))
     blank = is_blank(F.col("line"))
-    header = F.get(fields, 0) == HEADER_FIRST_FIELD
+    header = fields["user_id"] == HEADER_FIRST_FIELD
     line_class = (
         F.when(blank, "blank")
         .when(header, "header")
-        .when(n_fields < 3, "bad")
+        .when(n_fields < len(fields), "bad")
         .when(rating.isNull(), "bad")
         .otherwise("good")
     )
-    reason = F.when(line_class != "bad", None).when(n_fields < 3, "too_few_fields").otherwise("bad_rating")
+    reason = F.when(line_class != "bad", None).when(n_fields < len(fields), "too_few_fields").otherwise("bad_rating")
     good = line_class == "good"
     return lines.select(
         "*",
         line_class.alias("line_class"),
         reason.alias("reason"),
-        F.when(good, F.get(fields, 0)).alias("user_id"),
-        F.when(good, F.get(fields, 1)).alias("business_id"),
+        F.when(good, fields["user_id"]).alias("user_id"),
+        F.when(good, fields["business_id"]).alias("business_id"),
         F.when(good, rating).alias("rating"),
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tempfile
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from corate.operators import neighborhood as nb
 from corate.operators.ranking import hit_rates, popular_places
 from corate.operators.ratings import dedupe_ratings, request_pairs
 from corate.plans import studies
+from corate.plans.jobs import als_job
 from corate.sources import tables as tb
+from corate.sources.lines import good_lines_of_kind
 from corate.streaming.events import first_copies
 from tests.conftest import tables
 
@@ -77,3 +80,39 @@ def test_holdout_trains_on_earlier_ratings_only(spark):
     mean = train.agg(F.avg("rating")).first()[0]
     known = [c.rating for c in later if c.user_id in users and c.business_id in businesses]
     assert sum(r.als_n * r.als_rmse**2 for r in found.values() if r.als_n) < sum((rating - mean) ** 2 for rating in known)
+
+
+def test_first_usable_prediction(spark):
+    folder = tables("odd")
+    train, test = dedupe_ratings(tb.train_ratings(spark, folder)), tb.test_ratings(spark, folder)
+    by_model = {}
+    for name, predict in (("user_based", nb.predict_user_based), ("item_based", nb.predict_item_based)):
+        by_model[name] = {(r.user_id, r.business_id): r.prediction for r in predict(train, request_pairs(test)).where("status = 'ok'").collect()}
+    ratings = defaultdict(list)
+    for r in train.collect():
+        for key in (("business_mean", r.business_id), ("user_mean", r.user_id), ("global_mean", None)):
+            ratings[key].append(r.rating)
+    found = studies.hybrid_prediction_job(spark, folder).collect()
+    assert len(found) == len({(r.user_id, r.business_id) for r in test.collect()})
+    for r in found:
+        pair = r.user_id, r.business_id
+        choices = [(name, predicted[pair]) for name, predicted in by_model.items() if pair in predicted]
+        keys = [("business_mean", r.business_id), ("user_mean", r.user_id), ("global_mean", None)]
+        source, prediction = (choices + [(name, sum(v) / len(v)) for name, i in keys if (v := ratings.get((name, i)))])[0]
+        assert r.source == source and math.isclose(r.prediction, prediction, rel_tol=1e-9)
+
+
+def test_factorisation_job_scores_all_known_lines(spark):
+    lines = tb.rating_lines(spark, tables("odd"))
+    train, test = (good_lines_of_kind(lines, kind).collect() for kind in ("train", "test"))
+    users, businesses = {r.user_id for r in train}, {r.business_id for r in train}
+    known = [r for r in test if r.user_id in users and r.business_id in businesses]
+    folder = tempfile.mkdtemp(prefix="corate-als-job-")
+    result = als_job(lines, f"{folder}/out", f"{folder}/bad")
+    rows = result.output.collect()
+    assert Counter((r.user_id, r.business_id) for r in rows) == Counter((r.user_id, r.business_id) for r in known)
+    predicted = {(r.user_id, r.business_id): r.prediction for r in rows}
+    error = math.sqrt(sum((r.rating - predicted[r.user_id, r.business_id]) ** 2 for r in known) / len(known))
+    assert result.n == len(known) and math.isclose(result.rmse, error, rel_tol=1e-9)
+    written = spark.read.option("header", True).csv(result.output_path)
+    assert written.columns == ["user_id", "business_id", "prediction"] and written.count() == len(known)
