@@ -181,7 +181,7 @@ def first_usable_prediction(train: DataFrame, requests: DataFrame) -> DataFrame:
         rows = rows.join(predicted.where("status = 'ok'").select(*PAIR, F.col("prediction").alias(name)), PAIR, "left")
     for name, key in (("business_mean", "business_id"), ("user_mean", "user_id")):
         rows = rows.join(rating_stats(train, key).select(key, F.col("mean").alias(name)), key, "left")
-    rows = rows.crossJoin(F.broadcast(train.agg(F.avg("rating").alias("global_mean"))))  # one row
+    rows = rows.withColumn("global_mean", train.select(F.avg("rating")).scalar())
     sources = ["user_based", "item_based", "business_mean", "user_mean"]
     source = F.coalesce(*[F.when(F.col(c).isNotNull(), c) for c in sources], F.lit("global_mean"))
     return rows.select(*PAIR, F.coalesce(*sources, "global_mean").alias("prediction"), source.alias("source"))
