@@ -51,7 +51,8 @@ def shuffled_shards(records: DataFrame, key_columns: list[str], size: Column, n_
                 rows = rows.append_column("shard", pa.array(shard.astype(np.int32))).append_column("slot", pa.array(position - first[shard]))
                 yield from rows.to_batches()
 
-    scattered = records.select("*", bucket).repartition(n_buckets, "_bucket").sortWithinPartitions("_bucket", *key_columns)
+    # Each bucket is a task of its own.
+    scattered = records.select("*", bucket).repartitionById(n_buckets, F.col("_bucket").cast("int")).sortWithinPartitions(*key_columns)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in records.schema)
     return scattered.mapInArrow(shuffle, f"{columns}, shard int, slot long")
 
