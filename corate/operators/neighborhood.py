@@ -34,6 +34,7 @@ ties are exact for whole and half stars.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,9 @@ from corate.operators.ratings import PAIR
 from corate.session import materialize
 from corate.operators.similarity import B1, B2, item_cosine_similarity, split_by_user
 
+#: How far each step of the user-based search has gone, as a share of all users in the order of their IDs.
+SEARCH_STEPS = (1 / 8, 1)
+
 STATUS_COLUMNS = ["user_id", "business_id", "prediction", "status"]
 
 
@@ -215,7 +219,7 @@ class _Encoded:
         return df.join(neighbors, "v")
 
 
-def _similarities(scaled: DataFrame, requests: DataFrame, max_overlap: int) -> DataFrame:
+def _similarities(scaled: DataFrame, requests: DataFrame, max_overlap: int, k: int | None = None) -> DataFrame:
     """s(v) on dense numbers: u, b (the request), v (the rater) and similarity.
 
     The contributions (request, rater v, shared business j) come from joining
@@ -224,6 +228,11 @@ def _similarities(scaled: DataFrame, requests: DataFrame, max_overlap: int) -> D
     broadcasts q, the contributions are summed in the partitions that produce
     them.
 
+    With ``k``, raters that cannot be among a request's first ``k`` may be absent.
+    No similarity exceeds 1 and ties go to the smaller user, so a request is settled
+    once ``k`` raters in the order of users have similarity 1.  Raters are
+    compared in ranges of users, and settled requests leave the search after each.
+
     The overlap cap changes only groups sharing more than ``max_overlap``
     businesses; only those groups are summed again, over their first businesses.
     """
@@ -234,7 +243,7 @@ def _similarities(scaled: DataFrame, requests: DataFrame, max_overlap: int) -> D
     on_j = scaled.select(F.col("u").alias("v"), F.col("b").alias("j"), F.col("dev").alias("dev_v"))
     keys = ["u", "b", "v"]
 
-    def corated(on_i: DataFrame) -> DataFrame:
+    def corated(on_i: DataFrame, on_j: DataFrame) -> DataFrame:
         left, right = split_by_user(on_i, on_j, "v", "b")
         return left.join(right.hint("merge"), ["v", "block"]).where(F.col("j") != F.col("b"))
 
@@ -248,11 +257,23 @@ def _similarities(scaled: DataFrame, requests: DataFrame, max_overlap: int) -> D
             *extra,
         ).drop("block")
 
-    full = materialize(sums(corated(on_i).join(q, ["b", "j"]), F.count("*").alias("n_shared")), "user-pair-sums")
+    similarity = cosine(F.col("dot"), F.col("norm_u"), F.col("norm_v"))
+    n_users = (scaled.agg(F.max("u")).first()[0] or 0) + 1
+    parts, open_q, first = [], q, 0
+    for share in SEARCH_STEPS if k else (1,):
+        last = int(n_users * share)
+        compared = F.col("v").between(first, last - 1)
+        contributions = corated(on_i.where(compared), on_j.where(compared)).join(open_q, ["b", "j"])
+        parts.append(materialize(sums(contributions, F.count("*").alias("n_shared")), "user-pair-sums"))
+        full, first = reduce(DataFrame.unionByName, parts), last
+        if share < 1:
+            best = full.where((F.col("n_shared") <= max_overlap) & (rank_key(similarity) >= 1))
+            settled = best.groupBy("u", "b").agg(F.count("*").alias("n_best")).where(F.col("n_best") >= k)
+            open_q = materialize(q.join(settled, ["u", "b"], "left_anti"), "open-request-histories")
     over = full.where(F.col("n_shared") > max_overlap).select(*keys)
     first_shared = Window.partitionBy(*keys).orderBy("j")
     capped = (
-        corated(on_i.join(over, ["v", "b"], "left_semi"))
+        corated(on_i.join(over, ["v", "b"], "left_semi"), on_j)
         .join(q.join(over, ["u", "b"], "left_semi"), ["b", "j"])
         .join(over, keys, "left_semi")
         .withColumn("_rn", F.row_number().over(first_shared))
@@ -261,7 +282,7 @@ def _similarities(scaled: DataFrame, requests: DataFrame, max_overlap: int) -> D
     capped = materialize(sums(capped), "user-pair-sums-capped")
     # Both parts are stored, so the similarities can be read again cheaply.
     merged = full.where(F.col("n_shared") <= max_overlap).drop("n_shared").unionByName(capped)
-    return merged.select(*keys, cosine(F.col("dot"), F.col("norm_u"), F.col("norm_v")).alias("similarity"))
+    return merged.select(*keys, similarity.alias("similarity"))
 
 
 def _with_neighbor_deviation(sims: DataFrame, scaled: DataFrame) -> DataFrame:
@@ -270,9 +291,12 @@ def _with_neighbor_deviation(sims: DataFrame, scaled: DataFrame) -> DataFrame:
     return sims.join(dev, ["v", "b"])
 
 
-def _nonzero_similarities(enc: _Encoded, max_overlap: int) -> DataFrame:
-    """The nonzero similarities; stored by :func:`_similarities`, so cheap to read more than once."""
-    return _similarities(enc.scaled, enc.requests, max_overlap).where(F.col("similarity") != 0)
+def _nonzero_similarities(enc: _Encoded, max_overlap: int, k: int) -> DataFrame:
+    """The nonzero similarities that decide each request's first ``k`` raters.
+
+    They are stored by :func:`_similarities`, so cheap to read more than once.
+    """
+    return _similarities(enc.scaled, enc.requests, max_overlap, k).where(F.col("similarity") != 0)
 
 
 def user_similarities(ratings: DataFrame, requests: DataFrame, max_overlap: int = 14) -> DataFrame:
@@ -335,7 +359,7 @@ def predict_user_based_for_ks(
     """
     ratings = _stored(ratings)
     enc = _Encoded(ratings, requests)
-    ranked = _ranked_nonzero(_nonzero_similarities(enc, max_overlap), enc.scaled, max(ks))
+    ranked = _ranked_nonzero(_nonzero_similarities(enc, max_overlap, max(ks)), enc.scaled, max(ks))
     ks_frame = ranked.sparkSession.createDataFrame([(int(k),) for k in ks], "k int")
     chosen = _with_neighbor_deviation(ranked.join(F.broadcast(ks_frame)).where(_in_top(F.col("k"))), enc.scaled)
     sums = chosen.groupBy("u", "b", "k").agg(*weighted_sums(F.col("similarity"), F.col("neighbor_deviation")))
@@ -365,7 +389,7 @@ def top_user_neighbors(ratings: DataFrame, requests: DataFrame, k: int = 14, max
     """
     ratings = _stored(ratings)
     enc = _Encoded(ratings, requests)
-    nonzero = _nonzero_similarities(enc, max_overlap)
+    nonzero = _nonzero_similarities(enc, max_overlap, k)
     ranked = _ranked_nonzero(nonzero, enc.scaled, k)
     nonzero_rows = _with_neighbor_deviation(ranked.where(_in_top(k)), enc.scaled).select(
         "u",

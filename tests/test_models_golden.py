@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,8 +113,6 @@ def test_overlap_cap_keeps_smallest_ids(spark):
     req = spark.createDataFrame([("u", "t")], "user_id string, business_id string")
     capped = nb.user_similarities(train, req, max_overlap=3).collect()
     # Brute force over the three smallest shared businesses.
-    import math
-
     by = {}
     for user, biz, r in rows:
         by.setdefault(user, {})[biz] = r
@@ -195,3 +196,33 @@ def test_item_pairs_with_one_user_who_rated_everything(spark):
     assert found(among) == {pair: v for pair, v in want.items() if wanted & set(pair)}
     counts = sm.business_corater_counts(train).collect()
     assert {(r.business_id_1, r.business_id_2): r.n_common for r in counts} == {pair: n for pair, (_, n) in want.items()}
+
+
+def test_settled_requests_keep_their_first_raters(spark, monkeypatch):
+    """Most raters share one business with a requesting user, so 14 of similarity 1 come early in the order of users."""
+    monkeypatch.setattr(nb, "SEARCH_STEPS", (1 / 2, 1))
+    rng = random.Random(5)
+    names = [f"user{n:03}" for n in range(400)]
+    stars = {u: {f"b{b}": float(rng.randint(1, 5)) for b in rng.sample(range(8), 3)} for u in names}
+    wanted = [(u, b) for u in rng.sample(names, 25) for b in ("b0", "b5")]
+    ratings = spark.createDataFrame([(u, b, r) for u in names for b, r in stars[u].items()], "user_id string, business_id string, rating double")
+    requests = spark.createDataFrame(wanted, "user_id string, business_id string")
+
+    scaled = {u: {b: len(own) * r - sum(own.values()) for b, r in own.items()} for u, own in stars.items()}
+
+    def similarity(u, v, b):
+        shared = [j for j in scaled[u] if j in scaled[v] and j != b]
+        dot = sum(scaled[u][j] * scaled[v][j] for j in shared)
+        norms = [sum(scaled[w][j] ** 2 for j in shared) for w in (u, v)]
+        return round(dot / math.sqrt(norms[0] * norms[1]), 12) if dot else 0.0
+
+    expected = {
+        (u, b, rank, v)
+        for u, b in wanted
+        for rank, (_, v) in enumerate(sorted((-similarity(u, v, b), v) for v in names if b in stars[v])[:14], 1)
+    }
+    found = nb.top_user_neighbors(ratings, requests).collect()
+    assert {(r.user_id, r.business_id, r.rank, r.neighbor_id) for r in found} == expected
+    encoded = nb._Encoded(ratings, requests)
+    compared = [nb._similarities(encoded.scaled, encoded.requests, 14, k).count() for k in (14, None)]
+    assert compared[0] < compared[1]
