@@ -1,14 +1,15 @@
 """Exact search for the largest inner products with an M-tree.
 
-The vectors are divided into trees by the nearest of some routing vectors.  A
-tree holds its vectors in pages.  Each page has a routing vector, the radius
-that covers its members, and its distance to the tree's own routing vector.  By
-the triangle inequality these give an upper bound for every product of a query
-with a member: q.x <= q.c + |q| * radius.  A query visits pages from the best bound
-down and stops when no bound reaches its k-th best product.
-
-Queries are searched in blocks: each block of queries meets each tree in a task
-of its own, and only the best few results of a tree leave the task.
+The upper nodes of the tree are routing vectors, each with the radius that covers
+the vectors nearest to it.  Below them, vectors lie in pages, which have a routing
+vector, a covering radius and the distance to their parent; a page stores the
+distance of every member to its routing vector.  By the triangle inequality each
+of these bounds the product of a query with what lies below: q.x <= q.c + |q| * radius.
+
+A query first searches beneath the routing vector that promises most.  Its k-th best
+product there goes with it: it visits only those other nodes, pages and members
+whose bound reaches that product.  Queries with the same first node form blocks,
+and each block meets each node it needs in a task of its own.
 """
 
 from __future__ import annotations
@@ -46,34 +47,92 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     asked = materialize(queries.where(usable).select("id", doubles), "queries")
 
     routers = matrix(rows.orderBy(F.xxhash64("id"), "id").limit(ROUTERS).select("vector").toArrow()["vector"])
-    placed = materialize(rows.mapInArrow(lambda b: _nearest(b, routers), "id long, vector array<double>, router long"), "routed")
-    n_trees = placed.groupBy("router").agg(F.ceil(F.count("*") / TREE_ROWS).alias("n_trees"))
-    trees = placed.join(F.broadcast(n_trees), "router").select(  # at most ROUTERS rows
-        "id", "vector", (F.col("router") + ROUTERS * F.pmod(F.xxhash64("id"), "n_trees")).alias("tree")
+    schema = "id long, vector array<double>, router long, distance double"
+    placed = materialize(rows.mapInArrow(lambda b: _nearest(b, routers), schema), "routed")
+    # A node of many vectors is dealt to several trees.  There are at most ROUTERS nodes.
+    nodes = placed.groupBy("router").agg(F.ceil(F.count("*") / TREE_ROWS).alias("n_trees"), F.max("distance").alias("radius"))
+    nodes = materialize(nodes, "nodes")
+    radii = np.full(len(routers), -1.0)  # stays so where a routing vector repeats another one and has no vectors
+    for node in nodes.collect():
+        radii[node.router] = node.radius
+    n_trees = F.broadcast(nodes.select("router", "n_trees"))
+    part = F.pmod(F.xxhash64("id"), "n_trees")
+    members = placed.join(n_trees, "router").select("id", "vector", (F.col("router") + ROUTERS * part).alias("tree"))
+
+    schema = "id long, vector array<double>, least double, router long"
+    promising = materialize(asked.mapInArrow(lambda b: _promising(b, routers, radii), schema), "first-nodes")
+    n_blocks = promising.groupBy("router").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("n_blocks"))
+    number = F.pmod(F.xxhash64("id"), "n_blocks")
+    blocks = promising.join(F.broadcast(n_blocks), "router").join(n_trees, "router").select(
+        "id", "vector", "least", (F.col("router") + ROUTERS * number).alias("query_block"),
+        (F.col("router") + ROUTERS * F.pmod(number, F.col("n_trees"))).alias("tree"),
     )
-    # One range of numbers for each router.
-    ranges = [F.sequence(F.lit(r.router), F.lit(r.router + ROUTERS * (r.n_trees - 1)), F.lit(ROUTERS)) for r in n_trees.collect()]
-    tree_numbers = F.concat(F.array().cast("array<long>"), *(numbers.cast("array<long>") for numbers in ranges))
-    n_blocks = max(1, -(-asked.count() // QUERY_ROWS))
-    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("query_block")
-    # Each row goes once to every block of queries, and each query once to every tree.
-    members = trees.withColumn("query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
-    searches = asked.select("id", "vector", F.explode(tree_numbers).alias("tree"), block)
-    work = members.withColumn("is_query", F.lit(False)).unionByName(searches.withColumn("is_query", F.lit(True)))
+    first = materialize(_best_in_trees(members, blocks, k), "first-results")
+
+    known = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("product").alias("worst")).where(F.col("n") >= k)
+    informed = blocks.withColumnRenamed("tree", "first_tree").drop("least").join(known.withColumnRenamed("query_id", "id"), "id", "left")
+    informed = informed.select("id", "vector", F.coalesce("worst", F.lit(float("-inf"))).alias("least"), "query_block", "first_tree")
+    schema = "id long, vector array<double>, least double, query_block long, first_tree long, routers array<long>"
+    further = materialize(informed.mapInArrow(lambda b: _reachable(b, routers, radii), schema), "further-nodes")
+    further = further.withColumn("router", F.explode("routers")).join(n_trees, "router")
+    part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_trees") - 1))
+    further = further.withColumn("part", part).withColumn("tree", F.col("router") + ROUTERS * F.col("part"))
+    further = further.where(F.col("tree") != F.col("first_tree")).select("id", "vector", "least", "query_block", "tree")
+
+    best = first.unionByName(_best_in_trees(members, further, k))
+    order = Window.partitionBy("query_id").orderBy(F.desc("product"), "id")
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "product")
+
+
+def _best_in_trees(members: DataFrame, searches: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best results of each search in its tree, if they reach its least product."""
     unit = ["tree", "query_block"]
-    best = (
+    # Vectors go only to the blocks of queries that ask for their tree.
+    wanted = members.join(searches.select(*unit).distinct(), "tree").withColumn("least", F.lit(None).cast("double"))
+    work = wanted.withColumn("is_query", F.lit(False)).unionByName(searches.withColumn("is_query", F.lit(True)))
+    return (
         work.repartition(*unit).sortWithinPartitions(*unit, "is_query", "id")
         .mapInArrow(lambda b: _searched(b, k), "query_id long, id long, product double")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("product"), "id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "product")
 
 
 def _nearest(batches: Iterator[pa.RecordBatch], routers: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Adds the nearest routing vector and the distance to it."""
+    for batch in batches:
+        if batch.num_rows:
+            distances = _distances(*_same_width(matrix(batch.column("vector")), routers))
+            columns = [*batch.columns, pa.array(distances.argmin(axis=1)), pa.array(distances.min(axis=1))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "router", "distance"])
+
+
+def _node_bounds(vectors: pa.Array, routers: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """No product of a query with a vector beneath a node is larger than this."""
+    queries, centers = _same_width(matrix(vectors), routers)
+    lengths = np.linalg.norm(queries, axis=1)[:, None]
+    # Distances come from differences of squares, so their error is up to the root of the rounding error.
+    slack = 1e-6 * (1 + np.linalg.norm(centers, axis=1).max(initial=0) + radii.max(initial=0))
+    return queries @ centers.T + lengths * (radii + slack) + slack
+
+
+def _promising(batches: Iterator[pa.RecordBatch], routers: np.ndarray, radii: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Adds the node to search first: the one whose routing vector has the largest product."""
+    for batch in batches:
+        if batch.num_rows and len(routers):
+            queries, centers = _same_width(matrix(batch.column("vector")), routers)
+            first = np.where(radii >= 0, queries @ centers.T, -np.inf).argmax(axis=1)
+            columns = [*batch.columns, pa.array(np.full(len(first), -np.inf)), pa.array(first)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "least", "router"])
+
+
+def _reachable(batches: Iterator[pa.RecordBatch], routers: np.ndarray, radii: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Adds the nodes that may hold a product as large as the query's k-th best one so far."""
     for batch in batches:
         if batch.num_rows:
-            nearest = _distances(*_same_width(matrix(batch.column("vector")), routers)).argmin(axis=1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nearest)], ["id", "vector", "router"])
+            bounds = _node_bounds(batch.column("vector"), routers, radii)
+            open_nodes = (bounds >= batch.column("least").to_numpy()[:, None]) & (radii >= 0)
+            ends = np.concatenate([[0], np.cumsum(open_nodes.sum(axis=1))]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.nonzero(open_nodes)[1]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "routers"])
 
 
 def _same_width(*parts: np.ndarray) -> list[np.ndarray]:
@@ -95,21 +154,28 @@ class MetricTree:
         order = np.argsort(nearest, kind="stable")
         cuts = np.flatnonzero(np.diff(nearest[order])) + 1
         groups = [part[i : i + PAGE_ROWS] for part in np.split(order, cuts) for i in range(0, len(part), PAGE_ROWS)]
-        self.pages = [(ids[g], vectors[g]) for g in groups]
         self.routers = np.stack([vectors[g].mean(axis=0) for g in groups])
-        self.radii = np.array([np.linalg.norm(vectors[g] - c, axis=1).max() for g, c in zip(groups, self.routers)])
+        self.pages = []  # IDs, vectors and their distances to the routing vector, farthest first
+        for group, router in zip(groups, self.routers):
+            distances = np.linalg.norm(vectors[group] - router, axis=1)
+            farthest = np.argsort(-distances)
+            self.pages.append((ids[group[farthest]], vectors[group[farthest]], distances[farthest]))
+        self.radii = np.array([distances[0] for _, _, distances in self.pages])
         self.parent_distances = np.linalg.norm(self.routers - self.root, axis=1)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The k best results of each query: the query's position, the vector's ID and the product."""
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The k best results of each query: the query's position, the vector's ID and the product.
+
+        Products below the query's ``least`` are no results.
+        """
         lengths = np.linalg.norm(queries, axis=1)[:, None]
         slack = 1e-9 * lengths * (np.linalg.norm(self.root) + (self.parent_distances + self.radii).max()) + 1e-9
         # From the stored distances alone; a page's own routing vector is only tried where this bound may matter.
         bounds = queries @ self.root[:, None] + lengths * (self.parent_distances + self.radii) + slack
         found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        least = np.full(len(queries), -np.inf)
         first = bounds.argmax(axis=1)
-        found, least = self._visit(first, np.arange(len(queries)), query_ids, queries, found, least, k)
+        asking = np.flatnonzero(bounds.max(axis=1) >= least)
+        found, least = self._visit(first[asking], asking, query_ids, queries, found, least, k)
         open_pages = bounds >= least[:, None]
         open_pages[np.arange(len(queries)), first] = False
         for page in np.flatnonzero(open_pages.any(axis=0)):
@@ -130,9 +196,13 @@ class MetricTree:
         """Compare each asking query with the members of its page and keep its k best results."""
         parts = [found]
         for page in np.unique(pages):
-            ids, vectors = self.pages[page]
+            ids, vectors, distances = self.pages[page]
             mine = asking[pages == page]
-            products = queries[mine] @ vectors.T
+            # Members nearer to the routing vector than this can't reach the least product of any query.
+            lengths = np.maximum(np.linalg.norm(queries[mine], axis=1), 1e-300)
+            needed = ((least[mine] - queries[mine] @ self.routers[page]) / lengths).min()
+            n = np.searchsorted(-distances, -(needed - 1e-9 * (1 + abs(needed) + np.linalg.norm(self.routers[page]))), side="right")
+            ids, products = ids[:n], queries[mine] @ vectors[:n].T
             q, x = np.nonzero((products >= least[mine, None]) & (query_ids[mine, None] != ids))
             parts.append((mine[q], ids[x], products[q, x]))
         query, ids, products = (np.concatenate(p) for p in zip(*parts))
@@ -141,20 +211,20 @@ class MetricTree:
         starts = np.searchsorted(query, np.arange(len(queries)))
         place = np.arange(len(query)) - starts[query]
         least = least.copy()
-        least[query[place == k - 1]] = products[place == k - 1]
+        least[query[place == k - 1]] = products[place == k - 1]  # all results found reach the former least product
         best = place < k
         return (query[best], ids[best], products[best]), least
 
 
 def _searched(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for table, starts in whole_units(batches, ["tree", "query_block"]):
-        ids, vectors = table["id"].to_numpy(), matrix(table["vector"])
+        ids, vectors, least = table["id"].to_numpy(), matrix(table["vector"]), table["least"].to_numpy()
         asks = table["is_query"].to_numpy()
         for a, b in zip(starts, starts[1:]):
             middle = a + int((~asks[a:b]).sum())
             if a < middle < b:
                 tree = MetricTree(ids[a:middle], vectors[a:middle])
-                query, found, products = tree.search(ids[middle:b], vectors[middle:b], k)
+                query, found, products = tree.search(ids[middle:b], vectors[middle:b], k, least[middle:b])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[middle:b][query]), pa.array(found), pa.array(products)], ["query_id", "id", "product"]
                 )

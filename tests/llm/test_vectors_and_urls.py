@@ -6,6 +6,7 @@ import re
 import numpy as np
 
 from corate.llm.embedding_duplicates import linked_embeddings
+from corate.llm import vector_search
 from corate.llm.groups import linked_roots
 from corate.llm.queries import judged_urls
 from corate.llm.url_rules import WildcardAutomaton, first_matching_rule, host_and_path
@@ -64,3 +65,25 @@ def test_search_results_are_blocked(spark, tmp_path):
     urls = ["https://site/search?q=x", "https://site/search", "https://site/a/search/x", "https://site/research", "https://site/searching?q=x"]
     spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
     assert [r.verdict for r in judged_urls(spark, str(tmp_path)).orderBy("page_id").collect()] == ["block"] * 3 + ["allow"] * 2
+
+
+def test_search_skips_what_cannot_match(spark, monkeypatch):
+    """Clustered vectors, a third of them equal: most products need not be computed, and none of the best is missed."""
+    monkeypatch.setattr(vector_search, "TREE_ROWS", 256)
+    monkeypatch.setattr(vector_search, "PAGE_ROWS", 32)
+    random_state = np.random.default_rng(4)
+    centers = random_state.normal(size=(30, 16))
+    vectors = np.concatenate([np.repeat(np.rint(64 * centers[:1]), 1000, axis=0), np.rint(64 * (np.repeat(centers, 67, axis=0) + 0.05 * random_state.normal(size=(2010, 16))))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    found = {(r.query_id, r.rank): r.id for r in top_products(table, table.where("id % 50 = 0"), 10).collect()}
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    expected = {(q, n + 1): int(i) for q in range(0, len(vectors), 50) for n, i in enumerate(np.lexsort((np.arange(len(vectors)), -products[q]))[:10])}
+    assert found == expected
+
+    tree, own = vector_search.MetricTree(np.arange(len(vectors)), vectors), vectors[-1:]
+    visited = []
+    visit = tree._visit
+    tree._visit = lambda pages, *rest: visited.extend(pages) or visit(pages, *rest)
+    tree.search(np.array([-1]), own, 10, np.array([-np.inf]))
+    assert len(visited) < len(tree.pages) / 3
