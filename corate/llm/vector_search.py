@@ -8,7 +8,7 @@ of these bounds the product of a query with what lies below: q.x <= q.c + |q| *
 
 A query first searches beneath the routing vector that promises most.  Its k-th best
 product there goes with it: it visits only those other nodes, pages and members
-whose bound reaches that product.  Queries with the same first node form blocks,
+whose bound reaches that product.  Queries with the same first node share a block,
 and each block meets each node it needs in a task of its own.
 """
 
@@ -61,10 +61,14 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     schema = "id long, vector array<double>, least double, router long"
     promising = materialize(asked.mapInArrow(lambda b: _promising(b, routers, radii), schema), "first-nodes")
-    n_blocks = promising.groupBy("router").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("n_blocks"))
+    # Nodes with few queries share a block; the queries of others are dealt to several.
+    before = F.coalesce(F.sum("n").over(Window.orderBy("router").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shares = promising.groupBy("router").agg(F.count("*").alias("n")).select(
+        "router", F.ceil(F.col("n") / QUERY_ROWS).alias("n_blocks"), F.floor(before / QUERY_ROWS).alias("first_block")
+    )
     number = F.pmod(F.xxhash64("id"), "n_blocks")
-    blocks = promising.join(F.broadcast(n_blocks), "router").join(n_trees, "router").select(
-        "id", "vector", "least", (F.col("router") + ROUTERS * number).alias("query_block"),
+    blocks = promising.join(F.broadcast(shares), "router").join(n_trees, "router").select(
+        "id", "vector", "least", (F.col("first_block") + number).alias("query_block"),
         (F.col("router") + ROUTERS * F.pmod(number, F.col("n_trees"))).alias("tree"),
     )
     first = materialize(_best_in_trees(members, blocks, k), "first-results")
