@@ -449,3 +449,36 @@ def top_user_neighbors(ratings: DataFrame, requests: DataFrame, k: int = 14, max
     )
     out = enc.decode_neighbors(nonzero_rows.unionByName(zeros)).join(enc.requests, ["u", "b"])
     return out.select(*PAIR, F.col("rank").cast("int").alias("rank"), "neighbor_id", "similarity", "neighbor_deviation")
+
+
+def predict_without_self(ratings: DataFrame, requests: DataFrame, k: int = 14, max_overlap: int = 14) -> DataFrame:
+    """User-based predictions of pairs that the user has rated, with and without the user as a neighbour.
+
+    Requests without a training rating are left out.  A user who rated the
+    business is a candidate for their own neighbourhood.  Without them, the next
+    best rater moves up; means and similarities stay as they are.
+    """
+    ratings = _stored(ratings)
+    seen = materialize(requests.select(*PAIR).join(ratings.select(*PAIR), PAIR, "left_semi"), "seen-requests")
+    # One neighbour more than needed, to take the user's place.
+    near = materialize(top_user_neighbors(ratings, seen, k + 1, max_overlap), "seen-neighbors")
+    own = near.where(F.col("neighbor_id") == F.col("user_id")).select(*PAIR, F.col("rank").alias("own_rank"))
+    others = near.where(F.col("neighbor_id") != F.col("user_id")).join(own, PAIR, "left")
+    place = F.col("rank") - F.coalesce((F.col("own_rank") < F.col("rank")).cast("int"), F.lit(0))
+
+    rows = seen.join(_user_means(ratings), "user_id").join(own, PAIR, "left")
+    known = F.lit(True)
+    for suffix, neighbors in (("", near.where(F.col("rank") <= k)), ("_without_self", others.where(place <= k))):
+        sums = neighbors.groupBy(*PAIR).agg(*weighted_sums(F.col("similarity"), F.col("neighbor_deviation")))
+        status = _status(known, known, F.col("_den"))
+        sums = sums.select(*PAIR, status.alias(f"status{suffix}"), F.when(status == "ok", weighted_ratio()).alias(f"above{suffix}"))
+        rows = rows.join(sums, PAIR, "left")
+    prediction = lambda suffix: F.when(F.col(f"status{suffix}") == "ok", F.col("_mean") + F.col(f"above{suffix}")).otherwise(0.0)
+    return rows.select(
+        *PAIR,
+        prediction("").alias("prediction"),
+        "status",
+        F.coalesce(F.col("own_rank") <= k, F.lit(False)).alias("self_is_neighbor"),
+        prediction("_without_self").alias("prediction_without_self"),
+        F.coalesce("status_without_self", F.lit("no_weight")).alias("status_without_self"),
+    )

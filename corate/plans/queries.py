@@ -142,6 +142,11 @@ def top_user_neighbors(spark, tables_dir):
     return nb.top_user_neighbors(_train(spark, tables_dir), _requests(spark, tables_dir))
 
 
+def user_based_for_seen_pairs(spark, tables_dir):
+    """What it changes if users who rated a business are left out of their own neighbourhood."""
+    return nb.predict_without_self(_train(spark, tables_dir), _requests(spark, tables_dir))
+
+
 def user_based_rmse(spark, tables_dir):
     return ev.model_rmse(tb.test_ratings(spark, tables_dir), predict_user_based(spark, tables_dir))
 

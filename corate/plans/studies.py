@@ -15,6 +15,7 @@ from corate.functions.columns import rank_key, utc_date
 from corate.operators import factorization as fz
 from corate.operators import indexing as ix
 from corate.operators import neighborhood as nb
+from corate.operators.biases import fit_biases, predict_from_biases
 from corate.operators.evaluation import activity_bucket, model_rmse
 from corate.operators.new_users import new_user_factors
 from corate.operators.ranking import hit_rates, popular_places
@@ -197,6 +198,21 @@ def hybrid_prediction_job(spark, tables_dir):
     return predictions
 
 
+def bias_model_job(spark, tables_dir):
+    """Predictions from user and business biases alone, the least that other models must beat.
+
+    They are also written as CSV, beside a table of all biases and one with the overall error.
+    """
+    train, test = dedupe_ratings(tb.train_ratings(spark, tables_dir)), tb.test_ratings(spark, tables_dir)
+    folder = run_folder(spark, "biases")
+    fit_biases(train).write.parquet(f"{folder}/biases")
+    biases = spark.read.parquet(f"{folder}/biases")
+    predictions = materialize(predict_from_biases(train, biases, request_pairs(test)), "bias-rows")
+    write_predictions(predictions, f"{folder}/predictions")
+    model_rmse(test, predictions).write.parquet(f"{folder}/rmse")
+    return predictions
+
+
 def similar_unrated(ratings: DataFrame, rated: DataFrame, neighbors: int = 14, k: int = 10) -> DataFrame:
     """For each user, the ``k`` businesses not in ``rated`` that share most raters with those they rated well.
 
