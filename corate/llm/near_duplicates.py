@@ -4,12 +4,14 @@ Every tree of the forest orders the documents by a signature of its own.  A
 document's neighbours are those with which it shares the longest prefix of that
 order.  All documents between two neighbours share the prefix too, so a region of
 the order is a group with equal prefixes, and Spark finds it by grouping instead
-of sorting a region in one task.  Where a short prefix is shared by many
-documents, the region is searched one level deeper.
-
-Neighbours in any tree form families.  Within each family every two documents
-are compared on their whole shingle sets, so no family member is missed and no
-link is taken from a signature.
+of sorting a region in one task.  Where a short prefix is shared by more
+documents than a task compares, the region is searched one level deeper.
+
+Unlike documents meet in a region by chance, and more often as a corpus grows.
+So the documents of a region are compared on one bit of each of their MinHash
+values first, and only those that may be similar form families.  Within each family
+every two documents are compared on their whole shingle sets, so no family
+member is missed and no link is taken from a signature.
 """
 
 from __future__ import annotations
@@ -28,16 +30,18 @@ from corate.session import materialize
 
 SHINGLE_WORDS = 5
 LEAST_TREES = 24
-#: Prefix lengths at which a region is searched: the second one where the first gives a crowded region.
+#: Prefix lengths at which a region is searched: the second one where the first gives a region of more than ``BLOCK_ROWS``.
 DEPTHS = (5, 7)
-#: The probability with which two documents just similar enough may miss each other if all their regions are crowded.
+#: The probability with which two documents just similar enough may miss each other if all their regions are searched deeper.
 #: It takes 24 trees at a similarity of 0.85 and 40 at 0.80; in other regions the probability is below 1e-6 at either.
 MISSED = 1e-4
-CROWDED = 50
-#: Documents of a family that are compared in one task at most, and twice that for two blocks.
+#: Documents of a region or family that are compared in one task at most, and twice that for two blocks.
 BLOCK_ROWS = 2048
+#: How many standard deviations a linked pair's bits may differ more than expected; one pair in three million exceeds it.
+BIT_SLACK = 5
 
 _UNIT = ["family", "left", "right"]
+_REGION_UNIT = ["region", "left", "right"]
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -72,12 +76,19 @@ def tree_count(percent: int) -> int:
     return LEAST_TREES if percent >= 100 else max(LEAST_TREES, math.ceil(math.log(MISSED) / math.log1p(-shared)))
 
 
+def most_different_bits(percent: int, n_bits: int) -> int:
+    """How many of their bits two documents may differ in and still be compared.  Bits of unequal values differ half the time."""
+    share = (1 - percent / 100) / 2
+    return math.ceil(n_bits * share + BIT_SLACK * math.sqrt(n_bits * share * (1 - share)))
+
+
 @frees_memory
 def _sketches(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
-    """Per document: the size of its shingle set, a digest of the set, and its prefixes in every tree."""
+    """Per document: the size of its shingle set, a digest of the set, its prefixes in every tree and a bit of each MinHash value."""
     depth = DEPTHS[-1]
     keys = mix(np.arange(1, 2 * trees * depth + 1, dtype=np.uint64)).astype(np.uint32)
     flips, factors = keys[::2], keys[1::2] | np.uint32(1)
+    bit_words = -(-trees * depth // 64)
     for batch in batches:
         for first, last, shingles, bounds in shingle_sets(batch.column("text")):
             sizes = np.diff(bounds)
@@ -85,6 +96,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.Reco
             starts = bounds[filled]
             digests = np.zeros((2, last - first), np.uint64)
             prefixes = np.zeros((len(DEPTHS), len(filled), trees), np.uint64)
+            bits = np.zeros((last - first, 64 * bit_words), bool)
             if len(filled):
                 digests[0, filled] = np.add.reduceat(shingles, starts)
                 digests[1, filled] = np.add.reduceat(mix(shingles), starts)
@@ -93,18 +105,41 @@ def _sketches(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.Reco
                     prefix = np.full(len(filled), tree + 1, np.uint64)
                     for level in range(depth):
                         k = tree * depth + level
-                        prefix = mix(prefix + np.minimum.reduceat((low ^ flips[k]) * factors[k], starts))
+                        least = np.minimum.reduceat((low ^ flips[k]) * factors[k], starts)
+                        prefix = mix(prefix + least)
+                        bits[filled, k] = (least * np.uint32(0x9E3779B1)) >> np.uint32(31)
                         if level + 1 in DEPTHS:
                             prefixes[DEPTHS.index(level + 1), :, tree] = prefix
             ends = np.zeros(last - first + 1, np.int32)
             ends[1:] = np.cumsum(sizes > 0) * trees
             lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(p.ravel().view(np.int64))) for p in prefixes]
+            packed = pa.array(np.packbits(bits, axis=1).ravel().view(np.int64))
+            lists.append(pa.ListArray.from_arrays(pa.array(np.arange(last - first + 1, dtype=np.int32) * bit_words), packed))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id")[first:last], pa.array(sizes.astype(np.int64)), *(pa.array(d.view(np.int64)) for d in digests), *lists],
-                ["id", "n_shingles", "digest_a", "digest_b", "short", "long"],
+                ["id", "n_shingles", "digest_a", "digest_b", "short", "long", "bits"],
             )
 
 
+@frees_memory
+def _likely_links(batches: Iterator[pa.RecordBatch], most_different: int) -> Iterator[pa.RecordBatch]:
+    """Links each document to the first one of its region that may be similar, directly or through others."""
+    for table, starts in whole_units(batches, _REGION_UNIT):
+        ids, blocks, lefts, rights = (table[c].to_numpy() for c in ("id", "block", "left", "right"))
+        bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+        found = []
+        for a, b in zip(starts, starts[1:]):
+            own = bits[a:b]
+            links = np.stack([np.bitwise_count(own ^ row).sum(axis=1) <= most_different for row in own])
+            if lefts[a] != rights[a]:
+                links &= blocks[a:b, None] != blocks[a:b]
+            roots = linked_roots(links)
+            linked = np.flatnonzero(roots != np.arange(b - a))
+            found.append(np.stack([ids[a + linked], ids[a + roots[linked]]]))
+        edges = np.concatenate(found, axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(edges[0]), pa.array(edges[1])], ["id", "root"])
+
+
 @frees_memory
 def _exact_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links each document to the first one reachable within its unit of work."""
@@ -150,14 +185,15 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     component and is kept.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    schema = "id long, n_shingles long, digest_a long, digest_b long, short array<long>, long array<long>"
+    schema = "id long, n_shingles long, digest_a long, digest_b long, short array<long>, long array<long>, bits array<long>"
     trees = tree_count(percent)
     sketches = materialize(texts.mapInArrow(lambda batches: _sketches(batches, trees), schema), "sketches")
     digest = ["digest_a", "digest_b"]
     filled = sketches.where("n_shingles > 0 and id is not null")
     classes = materialize(filled.groupBy(*digest).agg(F.min("id").alias("first_id")), "text-classes")
 
-    edges = _forest_neighbours(filled.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi"))
+    first_copies = filled.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
+    edges = _forest_neighbours(first_copies, most_different_bits(percent, trees * DEPTHS[-1]))
     families = materialize(connected_components(edges).withColumnRenamed("component", "family"), "families")
     units = block_units(families, ["family"], "id", BLOCK_ROWS)
     compared = gathered(texts.join(units, "id"), _UNIT, "id")
@@ -178,14 +214,11 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     )
 
 
-def _forest_neighbours(sketches: DataFrame) -> DataFrame:
-    """Links from each document to the smallest ID of its region, in every tree."""
+def _forest_neighbours(sketches: DataFrame, most_different: int) -> DataFrame:
+    """Links between documents that share a region in any tree and may be similar."""
     places = sketches.select("id", F.inline(F.arrays_zip("short", "long")))
-    regions = places.groupBy("short").agg(F.count("*").alias("n_rows"), F.min("id").alias("root")).where("n_rows > 1")
-    shared = materialize(places.join(regions, "short"), "regions")
-    crowded = shared.where(F.col("n_rows") > CROWDED)
-    deeper = crowded.groupBy("long").agg(F.min("id").alias("root"))
-    return (
-        shared.where(F.col("n_rows") <= CROWDED).select("id", "root")
-        .unionByName(crowded.drop("root").join(deeper, "long").select("id", "root"))
-    )
+    sizes = places.groupBy("short").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    region = F.when(F.col("n_rows") > BLOCK_ROWS, F.col("long")).otherwise(F.col("short"))
+    members = materialize(places.join(sizes, "short").select("id", region.alias("region")), "regions")
+    units = block_units(members, ["region"], "id", BLOCK_ROWS).join(sketches.select("id", "bits"), "id")
+    return gathered(units, _REGION_UNIT, "id").mapInArrow(lambda batches: _likely_links(batches, most_different), "id long, root long")

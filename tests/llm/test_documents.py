@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corate.llm import bpe, quality
+from corate.llm import bpe, near_duplicates, quality
 from corate.llm.credentials import credential_spans
 from corate.llm.line_duplicates import without_repeated_lines
 from corate.llm.near_duplicates import DEPTHS, near_duplicate_groups, tree_count
@@ -177,6 +177,26 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in result} == {i: (len(sets[i]), c, c == i) for i, c in enumerate(component)}
 
 
+@pytest.mark.parametrize("percent, linked, unlinked", [(85, 8, 9), (80, 11, 12)])
+def test_pairs_just_similar_enough_are_found(spark, percent, linked, unlinked):
+    # Of 100 shingles the last ones differ, so that a pair lies just above or below the limit.
+    texts = []
+    for pair in range(600):
+        words = [f"p{pair}w{i}" for i in range(104)]
+        different = linked if pair < 300 else unlinked
+        texts += [" ".join(words), " ".join(words[:-different] + [f"{w}x" for w in words[-different:]])]
+    result = near_duplicate_groups(documents(spark, texts), percent=percent).collect()
+    assert {r.doc_id: r.component_id for r in result} == {i: i - (i % 2 if i < 600 else 0) for i in range(1200)}
+
+
+def test_large_regions_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 7)
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words[:i] + ["new"] + words[i + 1 :]) for i in range(40)] + ["something else"] * 3
+    result = near_duplicate_groups(documents(spark, texts), percent=85).collect()
+    assert {r.doc_id: r.component_id for r in result} == {i: 0 if i < 40 else 40 for i in range(43)}
+
+
 def test_crowded_regions_have_trees_enough():
     for percent in (70, 80, 85, 90, 99):
         assert (1 - (percent / 100) ** DEPTHS[-1]) ** tree_count(percent) <= 1e-4
