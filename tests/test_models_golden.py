@@ -226,3 +226,10 @@ def test_settled_requests_keep_their_first_raters(spark, monkeypatch):
     encoded = nb._Encoded(ratings, requests)
     compared = [nb._similarities(encoded.scaled, encoded.requests, 14, k).count() for k in (14, None)]
     assert compared[0] < compared[1]
+
+
+def test_similarities_do_not_move_pairs(spark):
+    """Pairs are added up in the tasks that the histories were sent to."""
+    train = spark.createDataFrame([("u1", "a", 4.0), ("u1", "b", 2.0), ("u2", "b", 3.0)], "user_id string, business_id string, rating double")
+    plan = sm.item_cosine_similarity(train)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(business_id_1" not in plan and "hashpartitioning(task" not in plan
