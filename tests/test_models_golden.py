@@ -233,3 +233,23 @@ def test_similarities_do_not_move_pairs(spark):
     train = spark.createDataFrame([("u1", "a", 4.0), ("u1", "b", 2.0), ("u2", "b", 3.0)], "user_id string, business_id string, rating double")
     plan = sm.item_cosine_similarity(train)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(business_id_1" not in plan and "hashpartitioning(task" not in plan
+
+
+def test_pairs_are_added_up_where_they_are_ranked(spark, monkeypatch):
+    """One user rated all 150 businesses; their pairs stay in the tasks that add them up, whatever the number of tasks."""
+    monkeypatch.setattr(sm, "TASK_PAIRS", 500)
+    # Made-up ratings.
+    rows = [(f"u{i}", f"b{j:03d}", 1.0 + (i * j) % 5) for i in range(5) for j in range(0, 150, i + 1)]
+    train = spark.createDataFrame(rows, "user_id string, business_id string, rating double")
+    raters = {}
+    for u, b, _ in rows:
+        raters.setdefault(b, set()).add(u)
+    want = {(a, b): (len(raters[a] & raters[b]), len(raters[a]), len(raters[b])) for a in raters for b in raters if a < b and raters[a] & raters[b]}
+    counts = sm.business_corater_counts(train)
+    assert {(r.business_id_1, r.business_id_2): (r.n_common, r.size_1, r.size_2) for r in counts.collect()} == want
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(task" not in plan and "hashpartitioning(business_id_1" not in plan
+
+    both = sm.business_corater_counts(train, from_both=True).select("business_id", "other_business_id", "n_common").collect()
+    assert {(r[0], r[1]): r[2] for r in both} == {pair: n for (a, b), (n, _, _) in want.items() for pair in ((a, b), (b, a))}
+    assert len(both) == 2 * len(want)
