@@ -253,3 +253,11 @@ def test_pairs_are_added_up_where_they_are_ranked(spark, monkeypatch):
     both = sm.business_corater_counts(train, from_both=True).select("business_id", "other_business_id", "n_common").collect()
     assert {(r[0], r[1]): r[2] for r in both} == {pair: n for (a, b), (n, _, _) in want.items() for pair in ((a, b), (b, a))}
     assert len(both) == 2 * len(want)
+
+
+def test_most_similar_businesses_are_ranked_without_moving_pairs(spark):
+    rows = [(f"u{i}", b, r) for i in range(3) for b, r in (("a", 4.0), ("b", 2.0 + i), ("c", 4.0))]
+    train = spark.createDataFrame(rows, "user_id string, business_id string, rating double")
+    top = sm.business_top_similar(train, k=1)
+    assert {(r.business_id, r.similar_business_id) for r in top.collect()} == {("a", "c"), ("b", "a"), ("c", "a")}
+    assert "hashpartitioning(business_id" not in top._jdf.queryExecution().executedPlan().toString()
