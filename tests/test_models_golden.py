@@ -261,3 +261,12 @@ def test_most_similar_businesses_are_ranked_without_moving_pairs(spark):
     top = sm.business_top_similar(train, k=1)
     assert {(r.business_id, r.similar_business_id) for r in top.collect()} == {("a", "c"), ("b", "a"), ("c", "a")}
     assert "hashpartitioning(business_id" not in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_requested_similarities_hold_only_needed_pairs(spark):
+    # Made-up ratings: a and c share no rater but u1, who rated b and c, asks for a.
+    rows = [("u1", "b", 4.0), ("u1", "c", 2.0), ("u2", "a", 3.0), ("u2", "b", 5.0), ("u3", "b", 1.0), ("u3", "d", 1.0)]
+    train = spark.createDataFrame(rows, "user_id string, business_id string, rating double")
+    asked = spark.createDataFrame([("u1", "a"), ("u1", "b"), ("u9", "a"), ("u1", "new")], "user_id string, business_id string")
+    found = {tuple(r) for r in sm.requested_similarities(train, asked).collect()}
+    assert found == {("a", "b", 1.0, 1, 1), ("a", "c", 0.0, 0, 1), ("b", "c", 1.0, 1, 1)}
