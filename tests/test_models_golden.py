@@ -270,3 +270,11 @@ def test_requested_similarities_hold_only_needed_pairs(spark):
     asked = spark.createDataFrame([("u1", "a"), ("u1", "b"), ("u9", "a"), ("u1", "new")], "user_id string, business_id string")
     found = {tuple(r) for r in sm.requested_similarities(train, asked).collect()}
     assert found == {("a", "b", 1.0, 1, 1), ("a", "c", 0.0, 0, 1), ("b", "c", 1.0, 1, 1)}
+
+
+def test_requests_beyond_the_history_limit_need_no_similarities(spark):
+    rows = [("u1", "a", 4.0), ("u1", "b", 2.0), ("u2", "b", 3.0), ("u2", "c", 3.0), ("u2", "d", 5.0)]
+    train = spark.createDataFrame(rows, "user_id string, business_id string, rating double")
+    asked = spark.createDataFrame([("u1", "c"), ("u2", "a"), ("u2", "b")], "user_id string, business_id string")
+    found = nb.item_neighbor_weights(train, asked, history_limit=3).collect()
+    assert {(r.user_id, r.business_id, r.neighbor_business_id) for r in found} == {("u1", "c", "a"), ("u1", "c", "b"), ("u2", "b", "c"), ("u2", "b", "d")}
