@@ -145,6 +145,14 @@ def test_jaccard_finds_every_pair_at_any_threshold(spark):
         assert found == {pair: s for pair, s in pairs.items() if s >= t}
 
 
+def test_popular_businesses_with_few_shared_raters_are_not_compared(spark):
+    # Made-up rater sets: each two popular businesses share one user who rated nothing else; two are the same place.
+    sets = {f"p{b}": {f"u{b}-{n}" for n in range(60)} | {f"s{min(a, b)}-{max(a, b)}" for a in range(8) if a != b} for b in range(8)}
+    sets["same"] = {*list(sorted(sets["p0"]))[:50], "new"}
+    df = spark.createDataFrame([(u, b, 3.0) for b, users in sets.items() for u in users], "user_id string, business_id string, rating double")
+    assert [tuple(pair) for pair in sm.jaccard_candidates(df).collect()] == [("p0", "same")]
+
+
 def test_equal_cosines_rank_by_id(spark):
     # Both pairs have the same cosine, but computed from these sums it differs in the last bit.
     lower = list(zip((1, 1, 1), (2, 5, 5)))
