@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +79,19 @@ def test_top_unrated_laws(spark, planted):
         assert len(recs) == min(10, len(unrated))
 
 
+def test_best_unrated_stops_early_and_breaks_ties_by_id():
+    rng = np.random.default_rng(3)
+    items = rng.normal(1, 0.3, (9000, 3)).astype("float32").repeat(2, axis=0)  # each business has a twin with equal scores
+    users = rng.normal(1, 0.3, (40, 3)).astype("float32")
+    rated = [rng.choice(18000, 17995 if u == 0 else 3000 if u == 1 else 5, replace=False) for u in range(40)]
+    table = pa.table({"user_idx": pa.array(range(40), pa.int32()), "features": list(users), "rated": [r.astype("int32") for r in rated]})
+    top = fz._best_unrated(table, pa.table({"id": pa.array(range(18000), pa.int32()), "features": list(items)}), 10).to_pandas()
+    for u in range(40):
+        scores = users[u, 0] * items[:, 0] + users[u, 1] * items[:, 1] + users[u, 2] * items[:, 2]
+        want = sorted(set(range(18000)) - set(rated[u]), key=lambda i: (-scores[i], i))[:10]
+        assert top[top.user_idx == u].sort_values("rank").business_idx.tolist() == want
+
+
 def test_minhash_pairs_are_exact_and_recall(spark):
     folder = tables("sf0.1")
     ratings = valid_ratings(tb.train_ratings(spark, folder))
