@@ -286,3 +286,33 @@ def test_requests_beyond_the_history_limit_need_no_similarities(spark):
     asked = spark.createDataFrame([("u1", "c"), ("u2", "a"), ("u2", "b")], "user_id string, business_id string")
     found = nb.item_neighbor_weights(train, asked, history_limit=3).collect()
     assert {(r.user_id, r.business_id, r.neighbor_business_id) for r in found} == {("u1", "c", "a"), ("u1", "c", "b"), ("u2", "b", "c"), ("u2", "b", "d")}
+
+
+def test_users_who_rated_very_much_are_looked_up_for_needed_pairs(spark, monkeypatch):
+    """Requested similarities are the same whether such users make all their pairs or only add to the needed ones."""
+    rng = random.Random(3)
+    # Made-up ratings; the first two users rated nearly everything, and one of them asks too.
+    rated = {f"u{u}": rng.sample(range(40), 38 if u < 2 else 5) for u in range(30)}
+    rows = [(u, f"b{b:02}", float(rng.randint(1, 5))) for u, bs in rated.items() for b in bs]
+    train = spark.createDataFrame(rows, "user_id string, business_id string, rating double")
+    asked = spark.createDataFrame([(f"u{u}", f"b{b:02}") for u in (0, 4, 5, 6) for b in (1, 2, 39)], "user_id string, business_id string")
+
+    stars = {}
+    for u, b, r in rows:
+        stars.setdefault(b, {})[u] = r
+    needed = {}
+    for u, i in {tuple(r) for r in asked.collect()}:
+        for j in rated[u]:
+            if i != f"b{j:02}":
+                pair = tuple(sorted((i, f"b{j:02}")))
+                needed[pair] = needed.get(pair, 0) + 1
+    expected = {}
+    for (a, b), n in needed.items():
+        shared = set(stars[a]) & set(stars[b])
+        norms = [sum(stars[x][u] ** 2 for u in shared) for x in (a, b)]
+        cosine = sum(stars[a][u] * stars[b][u] for u in shared) / math.sqrt(norms[0] * norms[1]) if shared else 0.0
+        expected[a, b] = (round(cosine, 9), len(shared), n)
+
+    monkeypatch.setattr(sm, "LONG_HISTORY", 20)
+    found = sm.requested_similarities(train, asked).collect()
+    assert {(r[0], r[1]): (round(r.similarity, 9), r.n_common, r.n_requests) for r in found} == expected
