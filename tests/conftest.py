@@ -36,6 +36,22 @@ def spark():
     yield session
 
 
+def shuffled_rows(df) -> int:
+    """How many rows move between tasks while ``df`` is computed."""
+    df.collect()
+
+    def below(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def _normal(value):
     if isinstance(value, pd.Timestamp):
         value = value.tz_convert("UTC").tz_localize(None) if value.tzinfo else value

@@ -16,7 +16,7 @@ from corate.operators import sketches as sk
 from corate.operators.ratings import dedupe_ratings, valid_ratings
 from corate.plans import queries as q
 from corate.sources import tables as tb
-from tests.conftest import tables
+from tests.conftest import shuffled_rows, tables
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +104,18 @@ def test_minhash_pairs_are_exact_and_recall(spark):
     assert all(pair in approx for pair, value in exact.items() if value == 1.0)
 
 
+def test_minhash_moves_ratings_once_and_leaves_out_unequal_sizes(spark):
+    pairs = [(f"u{i}", f"b{i % 20}") for i in range(2000)] + [(f"u{i}", "twin") for i in range(0, 2000, 20)] + [("u1", "small")]
+    ratings = spark.createDataFrame(pairs, "user_id string, business_id string")
+    found = sm.minhash_candidate_pairs(ratings, threshold=0.5)
+    assert [tuple(r) for r in found.collect()] == [("b0", "twin")]
+    assert shuffled_rows(found) < 2 * len(pairs)
+    # With enough bands of one row each, a single shared rater makes a candidate.
+    pair = spark.createDataFrame([("u1", "a"), ("u2", "a"), ("u3", "a"), ("u1", "b")], "user_id string, business_id string")
+    assert sm.minhash_candidate_pairs(pair, 60, 1).count() == 1
+    assert sm.minhash_candidate_pairs(pair, 60, 1, threshold=0.5).count() == 0
+
+
 def test_sketches_within_bounds(spark):
     folder = tables("sf0.01")
     train = tb.train_ratings(spark, folder)
