@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.operators.indexing import number_within_groups
 from corate.operators.ratings import PAIR
 from corate.session import materialize
 
@@ -22,37 +23,45 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-5
     passes over the ratings once in each direction and sends two numbers to the
     driver.  The penalty bounds how far the biases can be off for a given
     residual, so the search ends at a known accuracy and not at a number of steps.
+
+    All of a user's businesses are stored in one row, as numbers.  So a step moves these rows and
+    the sums of users and businesses, but no single ratings.
     """
     mean = ratings.select(F.avg("rating")).scalar()
-    rated = materialize(ratings.select(*PAIR, (F.col("rating") - mean).alias("above")), "bias-ratings")
+    businesses = ratings.where("business_id IS NOT NULL").groupBy("business_id").agg(F.count("*").alias("n"))
+    businesses = number_within_groups(businesses, [], ["business_id"], "b").select("business_id", F.col("b").cast("int").alias("b"))
+    businesses = materialize(businesses, "bias-businesses")
     figures = [F.sum("above").alias("total"), (F.count("*") + F.lit(penalty)).alias("weight")]
-    users = materialize(rated.groupBy("user_id").agg(*figures), "bias-users")
+    rated = ratings.select(*PAIR, (F.col("rating") - mean).alias("above")).join(F.broadcast(businesses), "business_id", "left")
+    users = rated.where("user_id IS NOT NULL").groupBy("user_id").agg(*figures, F.collect_list("b").alias("bs"))
+    users = materialize(users.withColumn("u", F.monotonically_increasing_id()), "bias-users")
 
     def over_businesses(column: str) -> DataFrame:
         """Per user, the sum of a column of ``state`` over the businesses they rated."""
-        return rated.join(state.select("business_id", column), "business_id").groupBy("user_id").agg(F.sum(column).alias("shared"))
+        each = users.select("u", F.explode("bs").alias("b"))
+        return each.join(F.broadcast(state.select("b", column)), "b").groupBy("u").agg(F.sum(column).alias("shared"))
 
     def over_users(values: DataFrame) -> DataFrame:
-        return rated.join(values, "user_id").groupBy("business_id").agg(F.sum("value").alias("explained"))
+        return values.select(F.explode("bs").alias("b"), "value").groupBy("b").agg(F.sum("value").alias("explained"))
 
     def squares() -> tuple[float, float]:
         """The squared residuals, weighted and plain; zeros if there are no ratings."""
         squared = F.col("residual") * F.col("residual")
         return tuple(x or 0.0 for x in state.agg(F.sum(squared / F.col("weight")), F.sum(squared)).first())
 
-    explained = over_users(users.select("user_id", (F.col("total") / F.col("weight")).alias("value")))
-    state = rated.groupBy("business_id").agg(*figures).join(explained, "business_id").select(
-        "business_id", "weight", F.lit(0.0).alias("bias"), (F.col("total") - F.col("explained")).alias("residual")
+    explained = over_users(users.select("bs", (F.col("total") / F.col("weight")).alias("value")))
+    state = rated.groupBy("b").agg(*figures).join(explained, "b").select(
+        "b", "weight", F.lit(0.0).alias("bias"), (F.col("total") - F.col("explained")).alias("residual")
     )
     state = materialize(state.withColumn("direction", F.col("residual") / F.col("weight")), "bias-search")
     weighted, plain = squares()
     while plain > (penalty * tolerance) ** 2:
-        values = over_businesses("direction").join(users, "user_id").select("user_id", (F.col("shared") / F.col("weight")).alias("value"))
+        values = over_businesses("direction").join(users, "u").select("bs", (F.col("shared") / F.col("weight")).alias("value"))
         image = F.col("weight") * F.col("direction") - F.col("explained")
-        state = materialize(state.join(over_users(values), "business_id").withColumn("image", image).drop("explained"), "bias-search")
+        state = materialize(state.join(over_users(values), "b").withColumn("image", image).drop("explained"), "bias-search")
         length = weighted / state.agg(F.sum(F.col("direction") * F.col("image"))).first()[0]
         state = state.select(
-            "business_id", "weight", "direction",
+            "b", "weight", "direction",
             (F.col("bias") + length * F.col("direction")).alias("bias"),
             (F.col("residual") - length * F.col("image")).alias("residual"),
         )
@@ -60,10 +69,10 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-5
         weighted, plain = squares()
         state = state.withColumn("direction", F.col("residual") / F.col("weight") + weighted / before * F.col("direction"))
 
-    of_users = over_businesses("bias").join(users, "user_id").select(
+    of_users = over_businesses("bias").join(users, "u").select(
         F.lit("user").alias("kind"), F.col("user_id").alias("id"), ((F.col("total") - F.col("shared")) / F.col("weight")).alias("bias")
     )
-    return of_users.unionByName(state.select(F.lit("business").alias("kind"), F.col("business_id").alias("id"), "bias"))
+    return of_users.unionByName(state.join(businesses, "b").select(F.lit("business").alias("kind"), F.col("business_id").alias("id"), "bias"))
 
 
 def predict_from_biases(ratings: DataFrame, biases: DataFrame, requests: DataFrame) -> DataFrame:

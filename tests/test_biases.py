@@ -6,11 +6,12 @@ import random
 
 import numpy as np
 
+from corate.operators import biases
 from corate.operators.biases import fit_biases, predict_from_biases
 from corate.operators.ratings import dedupe_ratings, request_pairs
 from corate.plans import studies
 from corate.sources import tables as tb
-from tests.conftest import tables
+from tests.conftest import shuffled_rows, tables
 
 RATINGS = "user_id string, business_id string, rating double"
 
@@ -55,6 +56,25 @@ def test_one_more_star_everywhere_moves_predictions_by_one(spark):
         assert abs(results[0][pair] - value) < 1e-4 and abs(results[1][pair] - value - 1) < 1e-4
 
 
+def test_a_step_moves_sums_and_no_ratings(spark, monkeypatch):
+    ratings = spark.createDataFrame([(f"u{i}", f"b{j}", float(1 + (i * j) % 5)) for i in range(30) for j in range(100)], RATINGS)
+    moved, materialize = [], biases.materialize
+
+    def counted(df, name):
+        if name == "bias-search":
+            moved.append(shuffled_rows(df))
+        return materialize(df, name)
+
+    monkeypatch.setattr(biases, "materialize", counted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # As with tables too large to be sent to all tasks.
+    try:
+        fit_biases(ratings)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(moved) > 1 and max(moved[1:]) < 3000
+
+
 def test_no_ratings(spark):
     nothing = spark.createDataFrame([], RATINGS)
     requests = spark.createDataFrame([("u", "b")], "user_id string, business_id string")
