@@ -104,6 +104,23 @@ def test_minhash_pairs_are_exact_and_recall(spark):
     assert all(pair in approx for pair, value in exact.items() if value == 1.0)
 
 
+def test_rank_sweep_scores_numbered_test_rows(spark, monkeypatch):
+    moved, materialize = [], q.materialize
+
+    def counted(df, name):
+        if name == "als-rank":
+            moved.append(shuffled_rows(df))
+        return materialize(df, name)
+
+    monkeypatch.setattr(q, "materialize", counted)
+    folder = tables("sf0.01")
+    found = {r["rank"]: r for r in q.als_rank_sweep(spark, folder).collect()}
+    assert sorted(found) == list(q.ALS_RANKS)
+    one = q.als_rmse(spark, folder).first()
+    assert (found[3].n, round(found[3].rmse, 9), round(found[3].baseline_rmse, 9)) == (one.n, round(one.rmse, 9), round(one.baseline_rmse, 9))
+    assert max(moved) < tb.test_ratings(spark, folder).count()
+
+
 def test_minhash_moves_ratings_once_and_leaves_out_unequal_sizes(spark):
     pairs = [(f"u{i}", f"b{i % 20}") for i in range(2000)] + [(f"u{i}", "twin") for i in range(0, 2000, 20)] + [("u1", "small")]
     ratings = spark.createDataFrame(pairs, "user_id string, business_id string")
