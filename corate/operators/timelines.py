@@ -20,7 +20,7 @@ def totals_before(moves: DataFrame, moments: DataFrame, key: str) -> DataFrame:
 
     Both series are put together and added up in order of time.  Whole days are added up
     first, so a window spans only the rows of a key on one day, and a key with
-    very many rows is spread over tasks.
+    very many rows is spread over tasks.  Moves before all times count through these sums alone.
     """
     rows = moves.select(key, "at", "n", "total", F.lit(None).cast("bigint").alias("id")).unionByName(
         moments.select(key, "at", F.lit(0).alias("n"), F.lit(0.0).alias("total"), "id")
@@ -34,7 +34,8 @@ def totals_before(moves: DataFrame, moments: DataFrame, key: str) -> DataFrame:
     days = days.select(key, "day", *[F.coalesce(F.sum(f"day_{c}").over(earlier_days), F.lit(0)).alias(f"before_{c}") for c in ("n", "total")])
     earlier = Window.partitionBy(key, "day").orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
     return (
-        rows.select(key, "day", "id", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("n", "total")])
+        rows.where("at is not null or id is not null")
+        .select(key, "day", "id", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("n", "total")])
         .where("id is not null")
         .join(days, [key, "day"])
         .select("id", (F.col("before_n") + F.col("n")).alias("n"), (F.col("before_total") + F.col("total")).alias("total"))

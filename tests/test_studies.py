@@ -6,18 +6,20 @@ import math
 import random
 import tempfile
 from collections import Counter, defaultdict
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from corate.operators import neighborhood as nb
 from corate.operators.ranking import hit_rates, popular_places
 from corate.operators.ratings import dedupe_ratings, request_pairs
+from corate.operators.timelines import totals_before
 from corate.plans import studies
 from corate.plans.jobs import als_job
 from corate.sources import tables as tb
 from corate.sources.lines import good_lines_of_kind
 from corate.streaming.events import first_copies
-from tests.conftest import tables
+from tests.conftest import shuffled_rows, tables
 
 PAIRS = "user_id string, business_id string"
 
@@ -82,6 +84,16 @@ def test_holdout_trains_on_earlier_ratings_only(spark):
     assert sum(r.als_n * r.als_rmse**2 for r in found.values() if r.als_n) < sum((rating - mean) ** 2 for rating in known)
 
 
+def test_totals_before_a_moment(spark):
+    at = [datetime(2026, 1, day) for day in (1, 2, 2, 3)]
+    moves = [("a", None, 1, 2.0)] * 2000 + [("a", at[0], 1, 5.0), ("a", at[1], -1, -2.0), ("b", at[0], 1, 3.0)]
+    moves = spark.createDataFrame(moves, "key string, at timestamp, n int, total double")
+    moments = spark.createDataFrame([("a", at[0], 1), ("a", at[2], 2), ("a", at[3], 3), ("b", at[0], 4), ("c", at[0], 5)], "key string, at timestamp, id bigint")
+    found = totals_before(moves, moments, "key")
+    assert {r.id: (r.n, r.total) for r in found.collect()} == {1: (2000, 4000.0), 2: (2001, 4005.0), 3: (2000, 4003.0), 4: (0, 0.0), 5: (0, 0.0)}
+    assert shuffled_rows(found) < 500
+
+
 def test_first_usable_prediction(spark):
     folder = tables("odd")
     train, test = dedupe_ratings(tb.train_ratings(spark, folder)), tb.test_ratings(spark, folder)
