@@ -12,8 +12,10 @@ from corate.operators.components import connected_components
 from corate.operators.similarity import item_cosine_similarity
 from corate.plans.jobs import merged_listings
 from corate.sources.tables import RATING_EVENTS_SCHEMA
+from corate.streaming.events import MergedRatings
 from corate.streaming.history import RatingHistory
 from corate.streaming.similarities import LiveSimilarities
+from tests.conftest import shuffled_rows
 
 RATINGS = "user_id string, business_id string, rating double"
 START = datetime(2024, 1, 1)
@@ -98,3 +100,21 @@ def test_chain_of_listings_gets_one_id(spark):
     merged = merged_listings(spark.createDataFrame(ratings, f"{RATINGS}, seq long"), links, path)
     assert set(map(tuple, merged.collect())) == {("u1", "b00", 2.0, 9), ("u1", "x1", 3.0, 1), ("u2", "alone", 4.0, 2)}
     assert set(map(tuple, spark.read.parquet(path).collect())) == {("b07", "b00"), ("b31", "b00"), ("x2", "x1"), ("alone", "alone")}
+
+
+def test_merging_reads_touched_pairs_once(spark, monkeypatch, tmp_path):
+    moved, write = [], MergedRatings._write
+
+    def counted(self, df, path, batch_id):
+        moved.append(shuffled_rows(df))
+        write(self, df, path, batch_id)
+
+    monkeypatch.setattr(MergedRatings, "_write", counted)
+    table = MergedRatings(spark, str(tmp_path))
+    table.create(spark.createDataFrame([(f"u{i}", f"b{i % 3}", 2.0) for i in range(1000)], "user_id string, business_id string, rating double"))
+    at = datetime(2026, 1, 1)
+    changes = [(i, f"u{i}", f"b{i % 3}", None if i % 3 == 0 else 5.0, "delete" if i % 3 == 0 else "upsert", at) for i in range(1001)]
+    table.merge(spark.createDataFrame(changes, "event_id bigint, user_id string, business_id string, rating double, op string, event_time timestamp"), 0)
+    # The last change adds a rating: u1000 had none.
+    assert {tuple(r) for r in table.business_stats().collect()} == {("b1", 334, 5.0), ("b2", 333, 5.0)}
+    assert moved[-1] < 2500
